@@ -67,8 +67,14 @@ def stream_rating_counts(
     checkpoint_path: str,
     fmt: str = "parquet",
     files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> None:
-    """Keep counts per (movie_id, rating) of rows with a user, updating them as files land."""
+    """Keep counts per (movie_id, rating) of rows with a user, updating them as files land.
+
+    ``state_partitions`` fixes the number of state-store partitions when the
+    query is first started (it is then kept in the checkpoint); by default the
+    session's shuffle partition count is used.
+    """
     counts = rating_counts(read_arrivals(spark, source, fmt=fmt, files_per_batch=files_per_batch))
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
@@ -80,13 +86,20 @@ def stream_rating_counts(
             .parquet(table_path)
         )
 
-    query = (
+    writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
-        .start()
     )
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
 
 
