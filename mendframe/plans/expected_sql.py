@@ -7,22 +7,18 @@ that depend on look-ahead regular expressions (the free-text parsers) have
 no entry here; they are checked against a plain-Python model instead.
 """
 
+from mendframe.sources.tables import CATALOG_COLUMNS
+
 CATALOG_DOMAIN_VIOLATIONS = """
 SELECT * FROM film_catalog
 WHERE adult IS NULL OR adult NOT IN ('True', 'False')
 """
 
-CATALOG_NULL_COUNTS = """
-WITH cells AS (
-    UNPIVOT INCLUDE NULLS film_catalog ON COLUMNS(*) INTO NAME column_name VALUE cell
+CATALOG_NULL_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*)::BIGINT AS rows, count_if({c} IS NULL)::BIGINT AS nulls, "
+    f"count({c})::BIGINT AS non_nulls FROM film_catalog"
+    for c in CATALOG_COLUMNS
 )
-SELECT column_name,
-       count(*)::BIGINT AS rows,
-       count_if(cell IS NULL)::BIGINT AS nulls,
-       count(cell)::BIGINT AS non_nulls
-FROM cells
-GROUP BY column_name
-"""
 
 CATALOG_FLAG_COUNTS = """
 SELECT 'adult' AS column_name, adult AS value, count(*)::BIGINT AS rows FROM film_catalog GROUP BY adult
@@ -32,19 +28,21 @@ SELECT 'video' AS column_name, video AS value, count(*)::BIGINT AS rows FROM fil
 
 CLEAN_CATALOG = """
 SELECT belongs_to_collection,
-       CAST(budget AS BIGINT) AS budget,
+       CASE WHEN TRY_CAST(budget AS BIGINT) IS NULL THEN error('bad budget') ELSE CAST(budget AS BIGINT) END AS budget,
        genres,
        homepage,
-       CAST(id AS BIGINT) AS id,
+       CASE WHEN TRY_CAST(id AS BIGINT) IS NULL THEN error('bad id') ELSE CAST(id AS BIGINT) END AS id,
        imdb_id,
        original_language,
        original_title,
        overview,
-       CAST(popularity AS DOUBLE) AS popularity,
+       CASE WHEN TRY_CAST(popularity AS DOUBLE) IS NULL THEN error('bad popularity')
+            ELSE CAST(popularity AS DOUBLE) END AS popularity,
        poster_path,
        production_companies,
        production_countries,
-       CAST(release_date AS DATE) AS release_date,
+       CASE WHEN release_date IS NOT NULL AND TRY_STRPTIME(release_date, '%Y-%m-%d') IS NULL
+            THEN error('bad release_date') ELSE CAST(release_date AS DATE) END AS release_date,
        TRY_CAST(revenue AS DOUBLE) AS revenue,
        TRY_CAST(runtime AS DOUBLE) AS runtime,
        spoken_languages,
@@ -139,8 +137,8 @@ GROUP BY user_id, movie_id, rating, epoch_seconds, src_file
 HAVING count(*) >= 2
 """
 
-RATINGS_ORPHAN_MOVIES = """
-WITH ids AS (SELECT DISTINCT CAST(id AS BIGINT) AS id FROM film_catalog WHERE adult = 'False')
+RATINGS_ORPHAN_MOVIES = f"""
+WITH ids AS (SELECT DISTINCT id FROM ({CLEAN_CATALOG}))
 SELECT movie_id, count(*)::BIGINT AS ratings
 FROM user_ratings r
 WHERE movie_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ids WHERE ids.id = r.movie_id)

@@ -30,7 +30,7 @@ from mendframe.functions.casts import fill_zero_from, flag_is_true, lenient_cast
 from mendframe.functions.json import json_type, variant_text, variant_text_array
 from mendframe.functions.patterns import ALT_TITLE_KEYS
 from mendframe.operators.clean import keep_first
-from mendframe.operators.reconcile import anti_join_keys, conflict, pivot_counts, rating_counts
+from mendframe.operators.reconcile import anti_join_keys, conflict
 from mendframe.operators.records import ATTRS, filter_by_keys, fold_keys, merged_key, parse_records
 
 # Which records are films: one of these director keys, this link key, and not this series key.
@@ -85,7 +85,7 @@ MOVIES_COLUMNS = (
     "director", "starring", "cinematography", "editors", "writers", "composers", "based_on",
 )
 
-# Rating values of the log, 0.5 to 5.0 in half steps; they name the pivot columns.
+# Rating values of the log, 0.5 to 5.0 in half steps; pass them to skip discovering the observed values.
 RATING_VALUES = tuple(i / 2 for i in range(1, 11))
 
 
@@ -270,20 +270,38 @@ def ratings_typed(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rating_distribution(ratings: DataFrame, values: tuple[float, ...] = RATING_VALUES) -> DataFrame:
-    """Per film: one ``rating_<value>`` column with the number of rated rows at that value."""
-    counts = rating_counts(ratings)
-    return pivot_counts(counts, "movie_id", "rating", "ratings", values, "rating_")
+def observed_ratings(ratings: DataFrame, limit: int = 10000) -> tuple[float, ...]:
+    """The distinct non-null rating values, ascending; fails past ``limit`` values (a pivot would be unusable)."""
+    values = (
+        ratings.select("rating").filter(F.col("rating").isNotNull()).distinct().orderBy("rating").limit(limit + 1)
+    )
+    found = tuple(float(r["rating"]) for r in values.collect())
+    if len(found) > limit:
+        raise ValueError(f"more than {limit} distinct rating values")
+    return found
+
+
+def rating_distribution(ratings: DataFrame, values: tuple[float, ...] | None = None) -> DataFrame:
+    """Per film: one ``rating_<value>`` column with the number of rows with a user at that value.
+
+    One aggregation with a conditional count per value: partial counts per
+    task, one shuffle by film. ``values`` defaults to the observed ratings.
+    """
+    values = observed_ratings(ratings) if values is None else values
+    rated = ratings.filter(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+    return rated.groupBy("movie_id").agg(
+        *[F.count(F.when(F.col("rating") == F.lit(v), F.col("user_id"))).alias(f"rating_{v}") for v in values]
+    )
 
 
-def movies_with_ratings(movies: DataFrame, ratings: DataFrame, values: tuple[float, ...] = RATING_VALUES) -> DataFrame:
+def movies_with_ratings(movies: DataFrame, ratings: DataFrame, values: tuple[float, ...] | None = None) -> DataFrame:
     """Movies with their zero-filled rating distribution; unrated movies get zeros.
 
     Ratings are aggregated to one row per film before the join, so the join
     moves one row per film however many ratings a film has.
     """
     dist = rating_distribution(ratings, values)
-    names = [f"rating_{v}" for v in values]
+    names = [c for c in dist.columns if c != "movie_id"]
     joined = movies.join(dist, movies["kaggle_id"] == dist["movie_id"], "left").drop("movie_id")
     return joined.select(
         *[F.col(c) for c in movies.columns],

@@ -19,11 +19,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from mendframe.operators.clean import keep_first
 from mendframe.plans import films as FL
-from mendframe.sources.sinks import materialize, read_table
+from mendframe.sources.sinks import materialize, read_table, table_exists
 
 SCRAPE_DATE = "scrape_date"
 
@@ -68,10 +67,9 @@ def merge_movies(existing: DataFrame, rows: DataFrame, keys: DataFrame) -> DataF
 
 def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The table at ``path``, or an empty table shaped like ``like`` if none exists yet."""
-    try:
+    if table_exists(spark, path):
         return read_table(spark, path)
-    except AnalysisException:
-        return spark.createDataFrame([], like.schema)
+    return spark.createDataFrame([], like.schema)
 
 
 def apply_scrapes(
