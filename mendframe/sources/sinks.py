@@ -76,6 +76,30 @@ def audited_reload(df: DataFrame, path: str, table_name: str, fmt: str = "parque
     )
 
 
+def write_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    mode: str = "overwrite",
+    properties: dict[str, str] | None = None,
+    batch_size: int = 10000,
+    partitions: int | None = None,
+) -> None:
+    """Write ``df`` to a database table over JDBC, each task on its own connection.
+
+    ``mode`` is ``overwrite`` (replace), ``errorifexists`` (create once) or
+    ``append``. ``partitions`` caps concurrent connections; credentials come
+    from ``properties`` (``user``, ``password``, ``driver``). JDBC writes are
+    not atomic: pair a replace with ``audited_reload``-style counting of the
+    stored rows.
+    """
+    data = df.coalesce(partitions) if partitions else df
+    writer = data.write.mode(mode).option("batchsize", batch_size)
+    if mode == "overwrite":
+        writer = writer.option("truncate", "true")
+    writer.jdbc(url, table, properties=properties or {})
+
+
 def table_row_count(spark: SparkSession, path: str, table_name: str, fmt: str = "parquet") -> DataFrame:
     """One row ``table_name, rows_written`` counted from the stored table."""
     return read_table(spark, path, fmt).agg(

@@ -157,3 +157,109 @@ def running_time(raw):
         return 0.0
     h, n, p = (float(g) if g else 0.0 for g in m.groups())
     return p if p != 0 else 60 * h + n
+
+
+# ---------------------------------------------------------------- catalog and matching
+
+CATALOG_STRICT_INT = ("budget", "id")
+
+
+def _int_or_none(text):
+    if text is None:
+        return None
+    try:
+        return int(text.strip())
+    except ValueError:
+        return None
+
+
+def _float_or_none(text):
+    if text is None:
+        return None
+    try:
+        return float(text.strip())
+    except ValueError:
+        return None
+
+
+def clean_catalog(rows):
+    """Typed non-adult catalog rows (dicts); raises on a bad strict value."""
+    out = []
+    for r in rows:
+        if r["adult"] != "False":
+            continue
+        c = {k: v for k, v in r.items() if k != "adult"}
+        for k in CATALOG_STRICT_INT:
+            c[k] = _int_or_none(r[k])
+            if c[k] is None:
+                raise ValueError(f"bad {k}")
+        c["popularity"] = _float_or_none(r["popularity"])
+        if c["popularity"] is None:
+            raise ValueError("bad popularity")
+        c["release_date"] = None if r["release_date"] is None else dt.date.fromisoformat(r["release_date"])
+        for k in ("revenue", "runtime", "vote_average"):
+            c[k] = _float_or_none(r[k])
+        c["vote_count"] = _int_or_none(r["vote_count"])
+        c["video"] = r["video"] == "True"
+        out.append(c)
+    return out
+
+
+def films(record_rows):
+    """Clean records with parsed values."""
+    out = []
+    for rec in clean_records(record_rows).values():
+        rec = dict(rec)
+        rec["box_office"] = money(rec["box_office_raw"], "", False)
+        rec["budget"] = money(rec["budget_raw"], " ", True)
+        rec["release_date"] = release_date(rec["release_date_raw"])
+        rec["running_time"] = running_time(rec["running_time_raw"])
+        out.append(rec)
+    return out
+
+
+def matched(record_rows, catalog_rows):
+    """(film, catalog row) pairs with equal non-null imdb id."""
+    by_id = {}
+    for c in clean_catalog(catalog_rows):
+        if c["imdb_id"] is not None:
+            by_id.setdefault(c["imdb_id"], []).append(c)
+    return [(f, c) for f in films(record_rows) if f["imdb_id"] is not None for c in by_id.get(f["imdb_id"], [])]
+
+
+def conflict(f, c):
+    a, b = f["release_date"], c["release_date"]
+    return a is not None and b is not None and a > dt.date(1996, 1, 1) and b < dt.date(1965, 1, 1)
+
+
+def _fill(primary, fallback):
+    return fallback if primary == 0 else primary
+
+
+def movies(record_rows, catalog_rows):
+    out = []
+    for f, c in matched(record_rows, catalog_rows):
+        if conflict(f, c):
+            continue
+        out.append(
+            {
+                "imdb_id": f["imdb_id"], "kaggle_id": c["id"], "title": c["title"],
+                "original_title": c["original_title"], "tagline": c["tagline"],
+                "belongs_to_collection": c["belongs_to_collection"], "wikipedia_url": f["url"],
+                "imdb_link": f["imdb_link"],
+                "runtime": None if c["runtime"] is None else _fill(c["runtime"], f["running_time"]),
+                "budget": None if c["budget"] is None else _fill(float(c["budget"]), f["budget"]),
+                "revenue": None if c["revenue"] is None else _fill(c["revenue"], f["box_office"]),
+                "release_date": c["release_date"], "popularity": c["popularity"],
+                "vote_average": c["vote_average"], "vote_count": c["vote_count"], "genres": c["genres"],
+                "original_language": c["original_language"], "overview": c["overview"],
+                "spoken_languages": c["spoken_languages"], "country": f["country"],
+                "production_companies": c["production_companies"],
+                "production_countries": c["production_countries"], "distributor": f["distributor"],
+                "producers": f["producers"], "director": f["director"], "starring": f["starring"],
+                "cinematography": f["cinematography"], "editors": f["editors"], "writers": f["writers"],
+                "composers": f["composers"], "based_on": f["based_on"],
+                "_video": c["video"],
+            }
+        )
+    return out
