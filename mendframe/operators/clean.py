@@ -76,3 +76,12 @@ def fill_zero(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select(
         *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).alias(c) if c in cols else F.col(f"`{c}`") for c in df.columns]
     )
+
+
+def drop_constant_columns(df: DataFrame, protect: Iterable[str] = ()) -> DataFrame:
+    """Drop columns holding a single value (all ``NULL`` counts as one value); one aggregate job."""
+    from mendframe.operators.profile import distinct_counts
+
+    protect = set(protect)
+    constant = {r["column_name"] for r in distinct_counts(df).filter("constant").collect()}
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c in protect or c not in constant])

@@ -99,7 +99,35 @@ def key_profile(df: DataFrame, attrs_col: str = ATTRS) -> DataFrame:
     )
 
 
+def record_keys(df: DataFrame, attrs_col: str = ATTRS) -> list[str]:
+    """The distinct keys over all records, sorted; one aggregate job, only key names reach the driver."""
+    keys = df.select(F.explode(F.map_keys(F.col(attrs_col))).alias("key")).distinct().orderBy("key")
+    return [r["key"] for r in keys.collect()]
+
+
+def widen_records(df: DataFrame, keys: Sequence[str] | None = None, attrs_col: str = ATTRS) -> DataFrame:
+    """One column per record key (the union of keys when ``keys`` is ``None``); absent keys and JSON nulls are ``NULL``.
+
+    Values stay ``variant``. Column names are the keys; keys that differ only
+    by case get a ``#n`` suffix so that the columns stay distinct in a
+    case-insensitive session.
+    """
+    keys = list(record_keys(df, attrs_col) if keys is None else keys)
+    seen: dict[str, int] = {}
+    cols = []
+    for k in keys:
+        n = seen.get(k.lower(), 0)
+        seen[k.lower()] = n + 1
+        name = k if n == 0 else f"{k}#{n}"
+        v = F.col(attrs_col)[k]
+        cols.append(F.when(~F.is_variant_null(v), v).alias(name))
+    others = [F.col(c) for c in df.columns if c != attrs_col]
+    return df.select(*others, *cols)
+
+
 __all__ = [
+    "record_keys",
+    "widen_records",
     "ATTRS",
     "parse_records",
     "has_key",

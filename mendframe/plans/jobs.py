@@ -198,13 +198,18 @@ def record_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_imdb_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imdb ids carried by several kept records, the record dedupe keeps and whether the docs are equal."""
     kept = FL.kept_records(records(spark, data_dir))
-    keyed = kept.select(T.extract_imdb_id(variant_text(F.col(ATTRS)[FL.LINK_KEY])).alias("imdb_id"), "record_no", "doc")
+    # Docs are compared by SHA-256 digest, so the shuffle moves 64 characters per doc, not the doc.
+    keyed = kept.select(
+        T.extract_imdb_id(variant_text(F.col(ATTRS)[FL.LINK_KEY])).alias("imdb_id"),
+        "record_no",
+        F.sha2(F.col("doc"), 256).alias("doc_digest"),
+    )
     return (
         keyed.groupBy("imdb_id")
         .agg(
             F.count(F.lit(1)).alias("docs"),
             F.min("record_no").alias("first_record_no"),
-            (F.min("doc") == F.max("doc")).alias("identical"),
+            (F.min("doc_digest") == F.max("doc_digest")).alias("identical"),
         )
         .filter(F.col("docs") >= 2)
     )

@@ -108,3 +108,28 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
         ).alias("src_pos"),
         F.col("value").alias("doc"),
     )
+
+
+def read_json_array(spark: SparkSession, path: str) -> DataFrame:
+    """Files that each hold one JSON array of objects, as ``src_file``, ``src_pos``, ``attrs``.
+
+    ``attrs`` is the object as ``map<string, variant>``; ``src_pos`` is its
+    position in the array. A file that is not a JSON array of objects fails
+    the job (a truncated file would otherwise read as zero rows). One array
+    cannot be split, so each file is read by one task and must fit in its
+    memory: prefer many files, or JSON lines, for large inputs.
+    """
+    files = spark.read.option("wholetext", True).text(path).select(
+        F.col("_metadata.file_path").alias("src_file"), F.col("value")
+    )
+    arrays = files.select(
+        "src_file",
+        F.from_json(F.col("value"), "array<map<string,variant>>", {"mode": "FAILFAST"}).alias("objects"),
+    )
+    checked = arrays.select(
+        "src_file",
+        F.when(F.col("objects").isNull(), F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("src_file"))))
+        .otherwise(F.col("objects"))
+        .alias("objects"),
+    )
+    return checked.select("src_file", F.posexplode("objects").alias("src_pos", "attrs"))

@@ -66,3 +66,33 @@ def test_missing_column_fails_before_any_job(spark, scratch):
     spark.createDataFrame([(1, "x")], "record_no long, doc string").write.parquet(f"{scratch}/r")
     with pytest.raises(ValueError, match="src_file"):
         TB.read_records(spark, f"{scratch}/r")
+
+
+def test_json_array_file_reads_in_order_and_fails_when_truncated(spark, scratch):
+    path = f"{scratch}/arrays"
+    import os
+
+    os.makedirs(path)
+    with open(f"{path}/a.json", "w", encoding="utf-8") as fh:
+        json.dump([{"k": "x", "n": None}, {"k": "y", "l": ["1", 2]}], fh)
+    rows = TB.read_json_array(spark, path).orderBy("src_pos").collect()
+    assert [r["src_pos"] for r in rows] == [0, 1]
+    assert "n" in rows[0]["attrs"] and "l" in rows[1]["attrs"]
+    with open(f"{path}/b.json", "w", encoding="utf-8") as fh:
+        fh.write('[{"k": "x"}, {"k": ')
+    with pytest.raises(Exception):
+        TB.read_json_array(spark, path).collect()
+
+
+def test_widen_records_and_drop_constant_columns(spark):
+    from mendframe.operators.clean import drop_constant_columns
+    from mendframe.operators.records import widen_records
+
+    docs = ['{"a": "1", "B": null}', '{"a": "1", "b": [2], "c": "z"}']
+    df = parse_records(spark.createDataFrame(list(enumerate(docs)), "i long, doc string")).drop("doc")
+    wide = widen_records(df)
+    assert wide.columns == ["i", "B", "a", "b#1", "c"]
+    rows = wide.orderBy("i").collect()
+    assert rows[0]["B"] is None and rows[0]["c"] is None and rows[1]["c"] is not None
+    text = wide.select("i", *[F.to_json(F.col(f"`{c}`")).alias(c) for c in wide.columns[1:]])
+    assert drop_constant_columns(text).columns == ["i", "b#1", "c"]
