@@ -40,8 +40,12 @@ def flag_is_true(text: Column, true_text: str = "True") -> Column:
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
-    """Unix seconds to a zone-less timestamp in UTC."""
-    return F.timestamp_seconds(seconds).cast("timestamp_ntz")
+    """Unix seconds to a zone-less timestamp in UTC (0 is 1970-01-01 00:00:00), whatever the session time zone.
+
+    Adding seconds to a zone-less epoch avoids the session-zone conversion
+    that casting an instant to ``timestamp_ntz`` would apply.
+    """
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def fill_zero_from(primary: Column, fallback: Column) -> Column:

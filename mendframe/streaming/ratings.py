@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from mendframe.operators.reconcile import rating_counts
 from mendframe.sources.tables import RATINGS_SCHEMA
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -68,12 +70,15 @@ def stream_rating_counts(
     fmt: str = "parquet",
     files_per_batch: int = 1,
     state_partitions: int | None = None,
+    state_store: str | None = ROCKSDB_STATE_STORE,
 ) -> None:
     """Keep counts per (movie_id, rating) of rows with a user, updating them as files land.
 
     ``state_partitions`` fixes the number of state-store partitions when the
-    query is first started (it is then kept in the checkpoint); by default the
-    session's shuffle partition count is used.
+    query is first started; by default the session's shuffle partition count
+    is used. ``state_store`` names the state-store provider (RocksDB by
+    default, which keeps large state off the JVM heap; ``None`` keeps the
+    session's). Both are recorded in the checkpoint, so restarts keep them.
     """
     counts = rating_counts(read_arrivals(spark, source, fmt=fmt, files_per_batch=files_per_batch))
 
@@ -92,14 +97,22 @@ def stream_rating_counts(
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
     )
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
+    settings = {}
     if state_partitions is not None:
-        spark.conf.set(key, str(state_partitions))
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if state_store is not None:
+        settings["spark.sql.streaming.stateStore.providerClass"] = state_store
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         query = writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     query.awaitTermination()
 
 

@@ -182,3 +182,16 @@ def test_movies_with_ratings_zero_fills_unrated(spark):
     assert row["rating_4.0"] == 2 and row["rating_0.5"] == 0
     other = FL.movies_with_ratings(movies, ratings.filter(F.col("movie_id") == 99)).first()
     assert other["rating_0.5"] == 0
+
+
+def test_epoch_timestamps_ignore_the_session_zone(spark):
+    from mendframe.functions.casts import epoch_to_timestamp
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(0,), (1240293510,), (None,)], "s long")
+        got = [r[0] for r in df.select(epoch_to_timestamp(F.col("s"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [dt.datetime(1970, 1, 1), dt.datetime(2009, 4, 21, 5, 58, 30), None]
