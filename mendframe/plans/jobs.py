@@ -518,3 +518,59 @@ def records_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
     return O.sample_n(records(spark, data_dir), 5, "record_no", seed)
 
 
+
+
+# ---------------------------------------------------------------- intermediate tables of the refresh
+
+
+def kept_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records that are films (a director key, ``imdb_link``, no ``No. of episodes``), as stored."""
+    return FL.kept_records(records(spark, data_dir)).select("record_no", "src_file", "doc")
+
+
+def merged_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept records with synonymous keys merged and values as arrays, before dedupe."""
+    return FL.record_fields(FL.kept_records(records(spark, data_dir)))
+
+
+def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw record widened to one text column per distinct key; absent keys and JSON nulls are ``NULL``.
+
+    Strings stay as they are; lists, numbers and objects become JSON text.
+    """
+    from mendframe.operators.records import parse_records, widen_records
+
+    wide = widen_records(parse_records(records(spark, data_dir)).drop("doc", "src_file"))
+    return wide.select("record_no", *[variant_text(F.col(f"`{c}`")).alias(c) for c in wide.columns if c != "record_no"])
+
+
+def sparse_pruned_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean records without the columns that are 90% or more null; the parsed fields are always kept."""
+    from mendframe.operators.clean import drop_sparse_columns
+
+    protect = ["record_no", "imdb_id", "box_office_raw", "budget_raw", "release_date_raw", "running_time_raw", "url", "imdb_link", "title"]
+    return drop_sparse_columns(FL.clean_wiki_records(records(spark, data_dir)), 0.9, protect)
+
+
+def movies_without_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies with the catalog video flag, after dropping every column that holds a single value."""
+    from mendframe.operators.clean import drop_constant_columns
+
+    return drop_constant_columns(FL.reconcile(_matched(spark, data_dir), extra=("video",)), protect=["imdb_id", "kaggle_id"])
+
+
+def matched_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (record, catalog row) pair with equal imdb id; shared names carry ``_wiki`` / ``_kaggle`` suffixes."""
+    return _matched(spark, data_dir)
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film, one count column per observed rating value (rows with a user)."""
+    return FL.rating_distribution(ratings(spark, data_dir))
+
+
+def movies_table_replace(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Replace the movies table, validating every row first; returns the stored table."""
+    table_path = table_path or fresh_dir(spark, "movies")
+    S.replace_table(_movies(spark, data_dir), table_path, validate=True)
+    return S.read_table(spark, table_path)

@@ -293,3 +293,48 @@ def test_catalog_distinct_counts(spark, folder, tables):
         d = len({r[c] for r in clean})
         want.append((c, d, d == 1))
     assert _got(spark, folder, "catalog_distinct_counts") == bag(want)
+
+
+def test_intermediate_tables(spark, folder, tables):
+    recs, cat, _ = tables
+    kept = {no for no, _ in M.kept(recs)}
+    assert {r["record_no"] for r in jobs.kept_records(spark, folder).collect()} == kept
+    merged = jobs.merged_record_fields(spark, folder)
+    assert merged.count() == len(kept)
+    wide = jobs.records_to_table(spark, folder)
+    keys = sorted({k for _no, _src, doc in recs for k in json.loads(doc)})
+    names, seen = {}, Counter()
+    for k in keys:
+        names[k] = k if seen[k.lower()] == 0 else f"{k}#{seen[k.lower()]}"
+        seen[k.lower()] += 1
+    assert wide.columns == ["record_no"] + [names[k] for k in keys]
+    by_no = {r["record_no"]: r.asDict() for r in wide.collect()}
+    for no, _src, doc in recs:
+        obj = json.loads(doc)
+        for k in keys:
+            assert by_no[no][names[k]] == M.as_text(obj.get(k, M._ABSENT)), (no, k)
+
+
+def test_pruning_jobs(spark, folder, tables):
+    report = {r["column_name"]: r for r in jobs.sparse_column_report(spark, folder).collect()}
+    pruned = jobs.sparse_pruned_records(spark, folder)
+    clean = jobs.clean_wiki_records(spark, folder)
+    assert pruned.count() == clean.count()
+    assert set(pruned.columns) <= set(clean.columns)
+    assert report["imdb_id"]["kept"]
+    distinct = {r["column_name"]: r["constant"] for r in jobs.movies_distinct_counts(spark, folder).collect()}
+    dropped = set(FL.MOVIES_COLUMNS) | {"video"}
+    kept = set(jobs.movies_without_constant_columns(spark, folder).columns)
+    assert dropped - kept == {c for c, const in distinct.items() if const} - {"imdb_id", "kaggle_id"}
+
+
+def test_rating_pivot_matches_counts(spark, folder, tables):
+    _, _, rat = tables
+    counts = Counter((r["movie_id"], r["rating"]) for r in rat if r["user_id"] is not None and r["rating"] is not None)
+    films = {r["movie_id"] for r in rat if r["rating"] is not None}
+    got = jobs.rating_distribution(spark, folder).collect()
+    assert {r["movie_id"] for r in got} == films
+    for r in got:
+        for c, v in r.asDict().items():
+            if c.startswith("rating_"):
+                assert v == counts.get((r["movie_id"], float(c[7:])), 0)
