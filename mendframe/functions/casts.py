@@ -34,6 +34,20 @@ def strict_date(text: Column, fmt: str, name: str, guard: Column | None = None)
     return checked if guard is None else F.when(guard, checked)
 
 
+def require_all(checks: list[tuple[Column, str, Column]]) -> Column:
+    """A row condition that is true, or fails the job naming the first failed check.
+
+    Each check is ``(failed, name, value)``. Used as (part of) a filter, the
+    checks run on every row that reaches the filter, even when a later
+    projection no longer needs the checked columns.
+    """
+    cond = F.lit(True)
+    for failed, name, value in reversed(checks):
+        message = F.concat(F.lit(f"bad {name}: "), F.coalesce(value.cast("string"), F.lit("NULL")))
+        cond = F.when(failed, F.raise_error(message).cast("boolean")).otherwise(cond)
+    return cond
+
+
 def flag_is_true(text: Column, true_text: str = "True") -> Column:
     """True only where ``text`` is exactly ``true_text``; ``NULL`` gives false."""
     return text.eqNullSafe(F.lit(true_text))

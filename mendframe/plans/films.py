@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendframe.functions import text as T
-from mendframe.functions.casts import fill_zero_from, flag_is_true, lenient_cast, strict_cast, strict_date
+from mendframe.functions.casts import fill_zero_from, flag_is_true, lenient_cast, require_all
 from mendframe.functions.json import json_type, variant_text, variant_text_array
 from mendframe.functions.patterns import ALT_TITLE_KEYS
 from mendframe.operators.clean import keep_first
@@ -157,25 +157,39 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
 
     ``budget``, ``id`` and ``popularity`` must convert and ``release_date`` must be
     ``yyyy-MM-dd`` or ``NULL``, or the job fails: the refresh cannot load a movie
-    without them. Revenue, runtime and votes become ``NULL`` when unreadable.
+    without them. The check is part of the row filter, so it runs for every kept
+    row whichever columns a downstream job reads (column pruning cannot drop it).
+    Revenue, runtime and votes become ``NULL`` when unreadable.
     """
-    kept = F.col("adult") == "False"
     c = F.col
-    return catalog.filter(kept).select(
+    kept = c("adult") == "False"
+    checks = require_all(
+        [
+            (c("budget").try_cast("bigint").isNull(), "budget", c("budget")),
+            (c("id").try_cast("bigint").isNull(), "id", c("id")),
+            (c("popularity").try_cast("double").isNull(), "popularity", c("popularity")),
+            (
+                c("release_date").isNotNull() & F.try_to_date(c("release_date"), "yyyy-MM-dd").isNull(),
+                "release_date",
+                c("release_date"),
+            ),
+        ]
+    )
+    return catalog.filter(kept & checks).select(
         c("belongs_to_collection"),
-        strict_cast(c("budget"), "bigint", "budget", kept).alias("budget"),
+        c("budget").try_cast("bigint").alias("budget"),
         c("genres"),
         c("homepage"),
-        strict_cast(c("id"), "bigint", "id", kept).alias("id"),
+        c("id").try_cast("bigint").alias("id"),
         c("imdb_id"),
         c("original_language"),
         c("original_title"),
         c("overview"),
-        strict_cast(c("popularity"), "double", "popularity", kept).alias("popularity"),
+        c("popularity").try_cast("double").alias("popularity"),
         c("poster_path"),
         c("production_companies"),
         c("production_countries"),
-        strict_date(c("release_date"), "yyyy-MM-dd", "release_date", kept).alias("release_date"),
+        F.try_to_date(c("release_date"), "yyyy-MM-dd").alias("release_date"),
         lenient_cast(c("revenue"), "double").alias("revenue"),
         lenient_cast(c("runtime"), "double").alias("runtime"),
         c("spoken_languages"),

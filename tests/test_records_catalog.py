@@ -195,3 +195,12 @@ def test_epoch_timestamps_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [dt.datetime(1970, 1, 1), dt.datetime(2009, 4, 21, 5, 58, 30), None]
+
+
+def test_strict_check_survives_column_pruning(spark):
+    # A job reading only titles must still fail on a kept row without an id.
+    bad = _catalog(spark, [GOOD, {**GOOD, "id": None}])
+    with pytest.raises(Exception, match="bad id"):
+        FL.clean_catalog(bad).select("title").collect()
+    with pytest.raises(Exception, match="bad id"):
+        FL.clean_catalog(bad).count()
