@@ -317,13 +317,15 @@ def catalog_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_imdb_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imdb ids shared by several typed catalog rows, which fan the join out."""
     clean = FL.clean_catalog(catalog(spark, data_dir)).filter(F.col("imdb_id").isNotNull())
-    whole = F.struct(*[F.col(c) for c in clean.columns])
+    # Rows are compared by a SHA-256 digest of their JSON form, so the shuffle moves a short digest per row.
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in clean.columns]), {"ignoreNullFields": "false"}), 256)
     return (
-        clean.groupBy("imdb_id")
+        clean.select("imdb_id", "id", digest.alias("row_digest"))
+        .groupBy("imdb_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("id").alias("distinct_ids"),
-            (F.count_distinct(whole) == 1).alias("identical"),
+            (F.min("row_digest") == F.max("row_digest")).alias("identical"),
         )
         .filter(F.col("rows") >= 2)
     )
