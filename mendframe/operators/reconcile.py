@@ -51,22 +51,22 @@ def rating_counts(ratings: DataFrame, keys: Sequence[str] = ("movie_id", "rating
 
 
 def pivot_counts(
-    counts: DataFrame,
+    df: DataFrame,
     index: str,
     column: str,
-    value: str,
+    counted: str,
     values: Sequence[float],
     prefix: str,
 ) -> DataFrame:
-    """One row per ``index`` with one column ``{prefix}{v}`` per pivot value ``v``.
+    """One row per ``index`` with a column ``{prefix}{v}`` counting rows where ``column`` is ``v``.
 
-    Conditional sums over known values need a single aggregation, where
-    ``groupBy().pivot()`` would first run a job to discover them.
+    Only rows with a non-null ``counted`` column count. This is one
+    aggregation with a conditional count per value: partial counts per task,
+    then one shuffle by ``index``. ``groupBy().pivot()`` would instead need a
+    job to discover the values and a second aggregation over the counts.
     """
-    cols = [
-        F.sum(F.when(F.col(column) == F.lit(v), F.col(value))).alias(f"{prefix}{v}") for v in values
-    ]
-    return counts.groupBy(index).agg(*cols)
+    cols = [F.count(F.when(F.col(column) == F.lit(v), F.col(counted))).alias(f"{prefix}{v}") for v in values]
+    return df.groupBy(index).agg(*cols)
 
 
 def anti_join_keys(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:

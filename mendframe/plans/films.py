@@ -26,11 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendframe.functions import text as T
-from mendframe.functions.casts import fill_zero_from, flag_is_true, lenient_cast, require_all
+from mendframe.functions.casts import epoch_to_timestamp, fill_zero_from, flag_is_true, lenient_cast, require_all
 from mendframe.functions.json import json_type, variant_text, variant_text_array
 from mendframe.functions.patterns import ALT_TITLE_KEYS
 from mendframe.operators.clean import keep_first
-from mendframe.operators.reconcile import anti_join_keys, conflict
+from mendframe.operators.reconcile import anti_join_keys, conflict, pivot_counts
 from mendframe.operators.records import ATTRS, filter_by_keys, fold_keys, merged_key, parse_records
 
 # Which records are films: one of these director keys, this link key, and not this series key.
@@ -277,8 +277,6 @@ def reconcile_movies(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def ratings_typed(ratings: DataFrame) -> DataFrame:
     """Ratings with ``rated_at``, the Unix seconds as a zone-less UTC timestamp."""
-    from mendframe.functions.casts import epoch_to_timestamp
-
     return ratings.select(
         "user_id", "movie_id", "rating", epoch_to_timestamp(F.col("epoch_seconds")).alias("rated_at")
     )
@@ -303,9 +301,7 @@ def rating_distribution(ratings: DataFrame, values: tuple[float, ...] | None = N
     """
     values = observed_ratings(ratings) if values is None else values
     rated = ratings.filter(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
-    return rated.groupBy("movie_id").agg(
-        *[F.count(F.when(F.col("rating") == F.lit(v), F.col("user_id"))).alias(f"rating_{v}") for v in values]
-    )
+    return pivot_counts(rated, "movie_id", "rating", "user_id", values, "rating_")
 
 
 def movies_with_ratings(movies: DataFrame, ratings: DataFrame, values: tuple[float, ...] | None = None) -> DataFrame:

@@ -17,9 +17,11 @@ from mendframe.functions.json import variant_text
 from mendframe.operators import order as O
 from mendframe.operators import profile as PR
 from mendframe.operators.reconcile import anti_join_keys, rating_counts
-from mendframe.operators.records import ATTRS, key_profile, record_attributes
+from mendframe.operators.clean import drop_constant_columns, drop_sparse_columns
+from mendframe.operators.records import ATTRS, key_profile, parse_records, record_attributes, widen_records
 from mendframe.plans import films as FL
 from mendframe.plans import refresh as RF
+from mendframe.plans.sparse import sparse_fields
 from mendframe.session import fresh_dir
 from mendframe.sources import sinks as S
 from mendframe.sources import tables as TB
@@ -168,15 +170,11 @@ def movies_refresh_upsert(spark: SparkSession, data_dir: str, table_path: str |
 
 def record_attributes_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of every raw record with its value's JSON type, text and list size."""
-    from mendframe.operators.records import parse_records
-
     return record_attributes(parse_records(records(spark, data_dir)), "record_no")
 
 
 def record_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct key: how many raw records carry it, by JSON type of the value."""
-    from mendframe.operators.records import parse_records
-
     return key_profile(parse_records(records(spark, data_dir)))
 
 
@@ -229,8 +227,6 @@ def non_string_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field of the widened record table: rows, nulls and whether the 90% null rule keeps it."""
-    from mendframe.plans.sparse import sparse_fields
-
     return sparse_fields(records(spark, data_dir))
 
 
@@ -540,24 +536,18 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Strings stay as they are; lists, numbers and objects become JSON text.
     """
-    from mendframe.operators.records import parse_records, widen_records
-
     wide = widen_records(parse_records(records(spark, data_dir)).drop("doc", "src_file"))
     return wide.select("record_no", *[variant_text(F.col(f"`{c}`")).alias(c) for c in wide.columns if c != "record_no"])
 
 
 def sparse_pruned_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean records without the columns that are 90% or more null; the parsed fields are always kept."""
-    from mendframe.operators.clean import drop_sparse_columns
-
     protect = ["record_no", "imdb_id", "box_office_raw", "budget_raw", "release_date_raw", "running_time_raw", "url", "imdb_link", "title"]
     return drop_sparse_columns(FL.clean_wiki_records(records(spark, data_dir)), 0.9, protect)
 
 
 def movies_without_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies with the catalog video flag, after dropping every column that holds a single value."""
-    from mendframe.operators.clean import drop_constant_columns
-
     return drop_constant_columns(FL.reconcile(_matched(spark, data_dir), extra=("video",)), protect=["imdb_id", "kaggle_id"])
 
 
