@@ -163,3 +163,77 @@ RECORDS_TAIL = "SELECT record_no, src_file, doc FROM wiki_records ORDER BY recor
 RECORDS_SLICE = "SELECT record_no, src_file, doc FROM wiki_records ORDER BY record_no LIMIT 5 OFFSET 10"
 
 RECORD_AT_POSITION = "SELECT record_no, src_file, doc FROM wiki_records ORDER BY record_no LIMIT 1 OFFSET 20"
+
+# Typed catalog columns in order, with the type each takes.
+CLEAN_CATALOG_TYPES = (
+    ("belongs_to_collection", "string"), ("budget", "bigint"), ("genres", "string"), ("homepage", "string"),
+    ("id", "bigint"), ("imdb_id", "string"), ("original_language", "string"), ("original_title", "string"),
+    ("overview", "string"), ("popularity", "double"), ("poster_path", "string"),
+    ("production_companies", "string"), ("production_countries", "string"), ("release_date", "date"),
+    ("revenue", "double"), ("runtime", "double"), ("spoken_languages", "string"), ("status", "string"),
+    ("tagline", "string"), ("title", "string"), ("video", "boolean"), ("vote_average", "double"),
+    ("vote_count", "bigint"),
+)
+
+CATALOG_SCHEMA_PROFILE = f"WITH c AS ({CLEAN_CATALOG})\n" + "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{name}' AS column_name, '{kind}' AS data_type, count({name})::BIGINT AS non_nulls FROM c"
+    for i, (name, kind) in enumerate(CLEAN_CATALOG_TYPES)
+)
+
+CATALOG_DISTINCT_COUNTS = f"WITH c AS ({CLEAN_CATALOG})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, "
+    f"(count(DISTINCT {name}) + max(CASE WHEN {name} IS NULL THEN 1 ELSE 0 END))::BIGINT AS distinct_values, "
+    f"(count(DISTINCT {name}) + max(CASE WHEN {name} IS NULL THEN 1 ELSE 0 END)) = 1 AS constant FROM c"
+    for name, _kind in CLEAN_CATALOG_TYPES
+)
+
+RECORD_ATTRIBUTES = """
+SELECT w.record_no,
+       e.key AS key,
+       CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null'
+                   WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS value_type,
+       CASE WHEN e.type = 'VARCHAR' THEN json_extract_string(e.value, '$') END AS value_text,
+       CASE WHEN e.type = 'ARRAY' THEN json_array_length(e.value)::INT END AS array_size
+FROM wiki_records AS w, json_each(w.doc) AS e
+"""
+
+# Docs that describe films: a director key and an imdb link, and no episode count.
+KEPT_RECORDS = """
+SELECT record_no, src_file, doc
+FROM wiki_records
+WHERE (list_contains(json_keys(doc), 'Director') OR list_contains(json_keys(doc), 'Directed by'))
+  AND list_contains(json_keys(doc), 'imdb_link')
+  AND NOT list_contains(json_keys(doc), 'No. of episodes')
+"""
+
+_KEPT_WITH_ID = f"""
+SELECT record_no, doc,
+       NULLIF(regexp_extract(CASE WHEN json_type(doc, '$.imdb_link') = 'VARCHAR'
+                                  THEN json_extract_string(doc, '$.imdb_link')
+                                  ELSE json_extract(doc, '$.imdb_link')::VARCHAR END,
+                             'tt[0-9]{{7}}', 0), '') AS imdb_id
+FROM ({KEPT_RECORDS})
+"""
+
+DUPLICATE_IMDB_RECORDS = f"""
+SELECT imdb_id, count(*)::BIGINT AS docs, min(record_no) AS first_record_no, count(DISTINCT doc) = 1 AS identical
+FROM ({_KEPT_WITH_ID})
+GROUP BY imdb_id
+HAVING count(*) >= 2
+"""
+
+NON_STRING_VALUES = f"""
+WITH kept AS ({_KEPT_WITH_ID}),
+clean AS (SELECT * FROM kept WHERE record_no IN (SELECT min(record_no) FROM kept GROUP BY imdb_id)),
+typed AS (
+    SELECT record_no, 'Box office' AS field, json_type(doc, '$."Box office"') AS t FROM clean
+    UNION ALL SELECT record_no, 'Budget', json_type(doc, '$."Budget"') FROM clean
+    UNION ALL SELECT record_no, 'Release date', json_type(doc, '$."Release date"') FROM clean
+    UNION ALL SELECT record_no, 'Running time', json_type(doc, '$."Running time"') FROM clean
+)
+SELECT record_no, field,
+       CASE t WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' ELSE 'number' END
+           AS value_type
+FROM typed
+WHERE t NOT IN ('VARCHAR', 'NULL')
+"""

@@ -29,6 +29,12 @@ CASES = {
     "ratings_duplicate_rows": (jobs.ratings_duplicate_rows, SQL.RATINGS_DUPLICATE_ROWS),
     "ratings_orphan_movies": (jobs.ratings_orphan_movies, SQL.RATINGS_ORPHAN_MOVIES),
     "record_key_profile": (jobs.record_key_profile, SQL.RECORD_KEY_PROFILE),
+    "catalog_schema_profile": (jobs.catalog_schema_profile, SQL.CATALOG_SCHEMA_PROFILE),
+    "catalog_distinct_counts": (jobs.catalog_distinct_counts, SQL.CATALOG_DISTINCT_COUNTS),
+    "record_attributes": (jobs.record_attributes_profile, SQL.RECORD_ATTRIBUTES),
+    "filter_by_keys": (jobs.kept_records, SQL.KEPT_RECORDS),
+    "duplicate_imdb_records": (jobs.duplicate_imdb_records, SQL.DUPLICATE_IMDB_RECORDS),
+    "non_string_values": (jobs.non_string_values, SQL.NON_STRING_VALUES),
     "records_head": (jobs.records_head, SQL.RECORDS_HEAD),
     "records_tail": (jobs.records_tail, SQL.RECORDS_TAIL),
     "records_slice": (jobs.records_slice, SQL.RECORDS_SLICE),
