@@ -100,7 +100,7 @@ def key_profile(df: DataFrame, attrs_col: str = ATTRS) -> DataFrame:
 
 
 def record_keys(df: DataFrame, attrs_col: str = ATTRS) -> list[str]:
-    """The distinct keys over all records, sorted; one aggregate job, only key names reach the driver."""
+    """The distinct keys over all records, sorted; one aggregate job, only key names reach the Spark driver."""
     keys = df.select(F.explode(F.map_keys(F.col(attrs_col))).alias("key")).distinct().orderBy("key")
     return [r["key"] for r in keys.collect()]
 
