@@ -34,14 +34,17 @@ RATINGS_TABLE_COLUMNS = ("user_id", "movie_id", "rating", "epoch_seconds")
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scraped film records as stored: ``record_no``, ``src_file``, ``doc``."""
     return TB.read_records(spark, f"{data_dir}/{RECORDS_TABLE}")
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film catalog as stored, every column text."""
     return TB.read_catalog(spark, f"{data_dir}/{CATALOG_TABLE}")
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings log as stored."""
     return TB.read_ratings(spark, f"{data_dir}/{RATINGS_TABLE}")
 
 
