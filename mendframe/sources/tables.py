@@ -68,15 +68,18 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     return read_fixed(spark, path, RATINGS_SCHEMA)
 
 
-def read_dirty_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = CATALOG_COLUMNS) -> DataFrame:
+def read_dirty_csv(
+    spark: SparkSession, path: str, columns: tuple[str, ...] = CATALOG_COLUMNS, partitions: int | None = None
+) -> DataFrame:
     """A CSV export with a header, every field as text; quoted fields may span lines.
 
     Corrupt lines stay as rows (for later domain filters) rather than being
-    dropped. Multi-line CSV cannot be split inside a file, so pass many files
-    for a large export.
+    dropped. Multi-line CSV cannot be split inside a file, so each file is read
+    by one task; pass many files for a large export, or ``partitions`` to
+    spread the rows over that many tasks after the read (one shuffle).
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (
+    df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
@@ -84,6 +87,7 @@ def read_dirty_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = CA
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    return df.repartition(partitions) if partitions else df
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType = RATINGS_SCHEMA) -> DataFrame:
@@ -110,14 +114,15 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_json_array(spark: SparkSession, path: str) -> DataFrame:
+def read_json_array(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Files that each hold one JSON array of objects, as ``src_file``, ``src_pos``, ``attrs``.
 
     ``attrs`` is the object as ``map<string, variant>``; ``src_pos`` is its
     position in the array. A file that is not a JSON array of objects fails
     the job (a truncated file would otherwise read as zero rows). One array
     cannot be split, so each file is read by one task and must fit in its
-    memory: prefer many files, or JSON lines, for large inputs.
+    memory: prefer many files, or JSON lines, for large inputs. ``partitions``
+    spreads the objects over that many tasks after the read (one shuffle).
     """
     files = spark.read.option("wholetext", True).text(path).select(
         F.col("_metadata.file_path").alias("src_file"), F.col("value")
@@ -132,4 +137,5 @@ def read_json_array(spark: SparkSession, path: str) -> DataFrame:
         .otherwise(F.col("objects"))
         .alias("objects"),
     )
-    return checked.select("src_file", F.posexplode("objects").alias("src_pos", "attrs"))
+    objects = checked.select("src_file", F.posexplode("objects").alias("src_pos", "attrs"))
+    return objects.repartition(partitions) if partitions else objects
