@@ -3,7 +3,7 @@
 Each reader checks that the required columns exist before any job runs, then
 selects them with fixed types, so a renamed or missing column fails fast
 instead of turning into a column of ``NULL``. Parquet scans push filters and
-prune columns; the readers add no shuffle.
+prune columns; the Parquet readers add no shuffle.
 
 Raw-file readers cover the same inputs in their original formats: a CSV
 export read as all-text, a typed CSV log, and JSON documents one per line.

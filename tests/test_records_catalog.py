@@ -204,3 +204,23 @@ def test_strict_check_survives_column_pruning(spark):
         FL.clean_catalog(bad).select("title").collect()
     with pytest.raises(Exception, match="bad id"):
         FL.clean_catalog(bad).count()
+
+
+@pytest.mark.parametrize("job", ["ratings_typed", "normalize_release_date", "clean_catalog", "rating_histogram"])
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, sf001, job):
+    from mendframe.plans import jobs
+
+    def run():
+        return sorted(tuple(r) for r in getattr(jobs, job)(spark, sf001).collect())
+
+    baseline = run()
+    keys = ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")
+    previous = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        other = run()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert other == baseline
