@@ -210,8 +210,10 @@ def test_strict_check_survives_column_pruning(spark):
 def test_results_do_not_depend_on_session_zone_or_ansi(spark, sf001, job):
     from mendframe.plans import jobs
 
+    from collections import Counter
+
     def run():
-        return sorted(tuple(r) for r in getattr(jobs, job)(spark, sf001).collect())
+        return Counter(tuple(r) for r in getattr(jobs, job)(spark, sf001).collect())
 
     baseline = run()
     keys = ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")
