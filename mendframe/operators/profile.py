@@ -121,26 +121,29 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFra
 
     Bin ``b`` covers ``[lo + (b - 1) w, lo + b w)``, the last bin also takes the
     maximum; every bin is listed, empty ones with 0. When all values are equal
-    the range widens to ``[lo - 0.5, hi + 0.5]``. The bounds come from one
-    aggregate (a scalar subquery), then a second pass counts the bins.
+    the range widens to ``[lo - 0.5, hi + 0.5]``. One aggregate finds the
+    bounds (a single row reaches the Spark driver), then one pass counts the
+    bins with the bounds as constants.
     """
     c = _q(column).cast("double")
     values = df.select(c.alias("v")).filter(F.col("v").isNotNull())
-    stats = values.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0")).select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-    )
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    lo0, hi0 = values.agg(F.min("v"), F.max("v")).first()
+    axis = values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    if lo0 is None:
+        return axis.select(
+            "bin", F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
+            F.lit(0).cast("bigint").alias("rows"),
+        )
+    lo, hi = (lo0 - 0.5, hi0 + 0.5) if lo0 == hi0 else (lo0, hi0)
     width = (hi - lo) / bins
 
     def lower(b: Column) -> Column:
-        return lo + (b - 1) * width
+        return F.lit(lo) + (b - 1) * F.lit(width)
 
     def upper(b: Column) -> Column:
-        return lo + b * width
+        return F.lit(lo) + b * F.lit(width)
 
-    guess = F.least(F.greatest(F.floor((F.col("v") - lo) / width).cast("int") + 1, F.lit(1)), F.lit(bins))
+    guess = F.least(F.greatest(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(1)), F.lit(bins))
     # Correct the arithmetic guess so membership follows the stated bounds exactly.
     fixed = (
         F.when((F.col("v") < lower(guess)) & (guess > 1), guess - 1)
@@ -148,9 +151,8 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFra
         .otherwise(guess)
     )
     counts = values.select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
-    axis = stats.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return axis.join(counts, "bin", "left").select(
-        F.col("bin").cast("int").alias("bin"),
+        F.col("bin"),
         lower(F.col("bin")).alias("lower"),
         upper(F.col("bin")).alias("upper"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),

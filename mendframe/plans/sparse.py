@@ -67,7 +67,8 @@ def sparse_fields(records: DataFrame) -> DataFrame:
     per_record = kept.select("record_no", imdb_id.alias("imdb_id"), F.col(ATTRS))
     per_record = per_record.select("record_no", "imdb_id", field_flags(F.col(ATTRS), F.col("imdb_id")).alias("flags"))
     deduped = keep_first(per_record, ["imdb_id"], "record_no")
-    rows = deduped.agg(F.count(F.lit(1))).scalar()
+    # One count (a single number reaches the Spark driver); it is then a constant in the report.
+    rows = F.lit(deduped.count())
     present = (
         deduped.select(F.inline("flags"))
         .groupBy("field")

@@ -74,3 +74,27 @@ def test_dedupe_is_an_aggregate_with_map_side_combine(spark, sf001):
     text = plan(jobs.clean_wiki_records(spark, sf001))
     assert "Window" not in text
     assert text.count("SortAggregate") + text.count("HashAggregate") + text.count("ObjectHashAggregate") >= 2
+
+
+@pytest.mark.parametrize("name", ["rating_histogram", "sparse_column_report"])
+def test_constants_are_computed_once_not_as_repeated_subqueries(spark, sf001, name):
+    text = plan(getattr(jobs, name)(spark, sf001))
+    assert "Subquery" not in text
+    assert text.count("Scan parquet") <= 2
+
+
+def test_histogram_of_no_values_lists_empty_bins(spark):
+    from mendframe.operators.profile import equal_width_histogram
+
+    df = spark.createDataFrame([(None,), (None,)], "x double")
+    rows = equal_width_histogram(df, "x").orderBy("bin").collect()
+    assert [r["bin"] for r in rows] == list(range(1, 11)) and all(r["rows"] == 0 for r in rows)
+
+
+def test_histogram_of_one_value_widens_the_range(spark):
+    from mendframe.operators.profile import equal_width_histogram
+
+    df = spark.createDataFrame([(2.0,), (2.0,)], "x double")
+    rows = {r["bin"]: r for r in equal_width_histogram(df, "x").collect()}
+    assert rows[1]["lower"] == 1.5 and rows[10]["upper"] == 2.5
+    assert sum(r["rows"] for r in rows.values()) == 2 and rows[6]["rows"] == 2
