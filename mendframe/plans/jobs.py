@@ -182,18 +182,29 @@ def record_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows at each stage: raw, kept by the key filter, deduplicated, and movies."""
+    """Rows at each stage: raw, kept by the key filter, deduplicated, and movies.
+
+    Kept and deduplicated come from one pass over the kept records' ids: dedupe
+    keeps one record per distinct id, ``NULL`` ids counting as one.
+    """
     recs = records(spark, data_dir)
+    ids = FL.kept_records(recs).select(T.extract_imdb_id(variant_text(F.col(ATTRS)[FL.LINK_KEY])).alias("imdb_id"))
+    kept = ids.agg(
+        F.count(F.lit(1)).alias("kept"),
+        (F.count_distinct("imdb_id") + F.coalesce(F.max(F.col("imdb_id").isNull().cast("int")), F.lit(0))).alias("dedup"),
+    ).select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("kept").alias("stage"), F.col("kept").alias("rows")),
+                F.struct(F.lit("deduplicated").alias("stage"), F.col("dedup").cast("bigint").alias("rows")),
+            )
+        )
+    )
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).alias("rows"))
 
-    return (
-        stage("raw", recs)
-        .unionByName(stage("kept", FL.kept_records(recs)))
-        .unionByName(stage("deduplicated", FL.clean_wiki_records(recs)))
-        .unionByName(stage("movies", _movies(spark, data_dir)))
-    )
+    return stage("raw", recs).unionByName(kept).unionByName(stage("movies", _movies(spark, data_dir)))
 
 
 def duplicate_imdb_records(spark: SparkSession, data_dir: str) -> DataFrame:
