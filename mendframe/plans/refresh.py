@@ -40,9 +40,8 @@ def newest_records(records: DataFrame) -> DataFrame:
     return keep_first(fields, ["imdb_id"], order)
 
 
-def incoming_movies(records: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Movies rows built from ``records`` with their ``scrape_date``, and the ids those records claim."""
-    newest = newest_records(records)
+def incoming_movies(newest: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Movies rows built from ``newest_records`` output, with their ``scrape_date``, and the ids claimed."""
     matched = FL.matched_films(FL.add_parsed_values(newest), FL.clean_catalog(catalog))
     rows = FL.reconcile(matched, extra=(SCRAPE_DATE,))
     keys = newest.filter(F.col("imdb_id").isNotNull()).select("imdb_id", F.col(SCRAPE_DATE).alias("__in_date"))
@@ -87,7 +86,10 @@ def apply_scrapes(
     if dates is not None:
         wanted = [F.lit(d).cast("date") for d in dates]
         records = records.filter(scrape_date(F.col("src_file")).isin(*wanted))
-    rows, keys = incoming_movies(records, catalog)
+    # The newest records feed both the new rows and the claimed ids; materialising them once
+    # means the documents are parsed and deduplicated a single time.
+    newest = materialize(newest_records(records))
+    rows, keys = incoming_movies(newest, catalog)
     existing = read_or_empty(spark, table_path, rows)
     merged = materialize(merge_movies(existing, rows, keys))
     merged.write.mode("overwrite").parquet(table_path)
