@@ -87,6 +87,7 @@ def test_alt_titles_exact_keys_only(spark):
     assert got == {1: {"French": ["X"]}, 2: None}
 
 
+# Made-up broken documents: a truncated object, an array and a bare string.
 @pytest.mark.parametrize("bad", ['{"Directed by": "D", "imdb_link": "x"', "[1, 2]", '"text"'])
 def test_non_object_doc_fails_the_job(spark, bad):
     with pytest.raises(Exception):
@@ -123,12 +124,14 @@ GOOD = {"adult": "False", "budget": "0", "id": "1", "popularity": "1.5", "imdb_i
 
 
 def test_catalog_drops_adult_and_junk_rows_without_cast_errors(spark):
+    # The junk and shifted rows are made up for the test.
     rows = [GOOD, {**GOOD, "adult": "True", "budget": "junk"}, {**GOOD, "adult": " - junk text", "budget": "/x.jpg"}]
     got = FL.clean_catalog(_catalog(spark, rows)).collect()
     assert len(got) == 1 and "adult" not in got[0].asDict()
     assert got[0]["video"] is False and got[0]["budget"] == 0 and got[0]["release_date"] == dt.date(1950, 1, 1)
 
 
+# Made-up bad values for each strict column.
 @pytest.mark.parametrize("field,value", [("budget", "junk"), ("id", None), ("popularity", "x"), ("release_date", "1/2/1950")])
 def test_catalog_strict_value_fails_the_job(spark, field, value):
     with pytest.raises(Exception, match="bad"):

@@ -41,6 +41,7 @@ def test_typed_csv_reads_ratings(spark, scratch):
 
 
 def test_typed_csv_fails_on_bad_number(spark, scratch):
+    # A made-up log line with a non-numeric user.
     path = f"{scratch}/ratings.csv"
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("user_id,movie_id,rating,epoch_seconds,src_file\nabc,2,4.5,1,x\n")
@@ -78,6 +79,7 @@ def test_json_array_file_reads_in_order_and_fails_when_truncated(spark, scratch)
     rows = TB.read_json_array(spark, path).orderBy("src_pos").collect()
     assert [r["src_pos"] for r in rows] == [0, 1]
     assert "n" in rows[0]["attrs"] and "l" in rows[1]["attrs"]
+    # A made-up truncated file.
     with open(f"{path}/b.json", "w", encoding="utf-8") as fh:
         fh.write('[{"k": "x"}, {"k": ')
     with pytest.raises(Exception):
