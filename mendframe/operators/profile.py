@@ -42,18 +42,33 @@ def null_counts(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
 def distinct_counts(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Per column: ``distinct_values`` (``NULL`` counted as one value) and ``constant``.
 
-    Arrays compare as whole ordered lists. All columns are counted in one job.
+    Arrays compare as whole ordered lists. Each row is unfolded into narrow
+    ``(column, value as JSON)`` pairs, which are deduplicated (map-side first)
+    and counted per column: two small shuffles of distinct values, rather than
+    one copy of every whole row per counted column.
     """
     columns = list(columns or df.columns)
-    aggs = []
-    for c in columns:
-        aggs.append(F.count_distinct(_q(c)).alias(f"{c}__d"))
-        aggs.append(F.max(_q(c).isNull().cast("int")).alias(f"{c}__n"))
-    row = df.agg(*aggs)
-    row = row.select(
-        *[(_q(f"{c}__d") + F.coalesce(_q(f"{c}__n"), F.lit(0))).cast("bigint").alias(f"{c}__distinct_values") for c in columns]
-    ).select("*", *[(_q(f"{c}__distinct_values") == 1).alias(f"{c}__constant") for c in columns])
-    return _unpivot_row(row, columns, ["distinct_values", "constant"])
+    kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
+
+    def comparable(c: str) -> Column:
+        # Grouping treats -0.0 and 0.0 as one value; so does this count.
+        return F.when(_q(c) == 0, F.lit(0.0)).otherwise(_q(c)) if kinds[c] in ("double", "float") else _q(c)
+
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.to_json(F.struct(comparable(c).alias("v"))).alias("value")) for c in columns]
+    )
+    counted = (
+        df.select(F.inline(pairs))
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(counted, "column_name", "left").select(
+        "column_name",
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
+        (F.coalesce(F.col("distinct_values"), F.lit(0)) == 1).alias("constant"),
+    )
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], count_name: str = "rows") -> DataFrame:

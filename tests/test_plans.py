@@ -98,3 +98,16 @@ def test_histogram_of_one_value_widens_the_range(spark):
     rows = {r["bin"]: r for r in equal_width_histogram(df, "x").collect()}
     assert rows[1]["lower"] == 1.5 and rows[10]["upper"] == 2.5
     assert sum(r["rows"] for r in rows.values()) == 2 and rows[6]["rows"] == 2
+
+
+def test_distinct_counts_edge_values(spark):
+    from mendframe.operators.profile import distinct_counts
+
+    df = spark.createDataFrame(
+        [(0.0, ["a", "b"], None), (-0.0, ["b", "a"], None), (float("nan"), ["a", "b"], None), (float("nan"), None, None)],
+        "x double, arr array<string>, n string",
+    )
+    got = {r["column_name"]: (r["distinct_values"], r["constant"]) for r in distinct_counts(df).collect()}
+    assert got == {"x": (2, False), "arr": (3, False), "n": (1, True)}
+    empty = {r["column_name"]: r["distinct_values"] for r in distinct_counts(df.limit(0)).collect()}
+    assert empty == {"x": 0, "arr": 0, "n": 0}
