@@ -110,3 +110,20 @@ def test_imdb_id(spark):
 def test_plain_minutes(spark):
     texts = ["90 min", "M", "  m", "1 h 30 m", "about 90 min", "90 min"]
     assert _apply(spark, T.starts_with_minutes, texts, array_input=False) == [True, True, True, False, False, True]
+
+
+def test_strict_and_lenient_casts(spark):
+    import datetime as dt
+
+    from mendframe.functions.casts import lenient_cast, strict_cast, strict_date
+
+    df = spark.createDataFrame([("12", "2001-02-03"), ("x", None)], "n string, d string")
+    assert [r[0] for r in df.select(lenient_cast(F.col("n"), "bigint")).collect()] == [12, None]
+    good = df.filter(F.col("n") == "12")
+    assert good.select(strict_cast(F.col("n"), "bigint", "n")).first()[0] == 12
+    assert good.select(strict_date(F.col("d"), "yyyy-MM-dd", "d")).first()[0] == dt.date(2001, 2, 3)
+    assert df.filter(F.col("d").isNull()).select(strict_date(F.col("d"), "yyyy-MM-dd", "d")).first()[0] is None
+    with pytest.raises(Exception, match="bad bigint in n"):
+        df.select(strict_cast(F.col("n"), "bigint", "n")).collect()
+    guarded = df.select(strict_cast(F.col("n"), "bigint", "n", guard=F.col("n") == "12")).collect()
+    assert [r[0] for r in guarded] == [12, None]
