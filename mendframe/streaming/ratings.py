@@ -32,14 +32,22 @@ def read_arrivals(
     fmt: str = "parquet",
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """A stream of the rows of files landing under ``source`` (a folder or glob)."""
-    stream = (
-        spark.readStream.schema(schema)
-        .format(fmt)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(source)
-    )
-    return stream.select(*[F.col(f.name) for f in schema.fields])
+    """A stream of the rows of files landing under ``source`` (a folder or glob).
+
+    CSV files are read with a header. A ``src_file`` value missing from a file
+    is filled with the path of the file the row arrived in.
+    """
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    stream = reader.load(source)
+    cols = []
+    for f in schema.fields:
+        col = F.col(f.name)
+        if f.name == "src_file":
+            col = F.coalesce(col, F.col("_metadata.file_path")).alias("src_file")
+        cols.append(col)
+    return stream.select(*cols)
 
 
 def stream_into_table(

@@ -56,3 +56,16 @@ def test_stream_counts_match_batch_counts_after_restart(spark, scratch):
     want = {(r["movie_id"], r["rating"]): r["ratings"] for r in batch.collect()}
     assert got == want
     assert 0 in got.values() or all(v > 0 for v in want.values())
+
+
+def test_csv_drops_stream_with_their_file_as_source(spark, scratch):
+    import os
+
+    landing, table, ckpt = f"{scratch}/drops", f"{scratch}/table", f"{scratch}/ckpt"
+    os.makedirs(landing)
+    with open(f"{landing}/2026-12-01.csv", "w", encoding="utf-8") as fh:
+        fh.write("user_id,movie_id,rating,epoch_seconds\n1,2,4.5,1798761600\n,3,,1798761601\n")
+    stream_into_table(spark, landing, table, ckpt, fmt="csv")
+    rows = sorted(spark.read.parquet(table).collect(), key=lambda r: r["movie_id"])
+    assert [(r["user_id"], r["movie_id"], r["rating"]) for r in rows] == [(1, 2, 4.5), (None, 3, None)]
+    assert all(r["src_file"].endswith("2026-12-01.csv") for r in rows)
