@@ -77,3 +77,46 @@ def anti_join_keys(df: DataFrame, key: str, other: DataFrame, other_key: str) ->
     """
     keys = other.select(F.col(other_key).alias("__k")).filter(F.col("__k").isNotNull()).distinct()
     return df.join(keys, df[key] == keys["__k"], "left_anti")
+
+
+# Rows a key must hold on the large side of a join before its rows are spread over salts.
+HOT_KEY_ROWS = 100_000
+SALTS = 32
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
+    """Values of ``key`` held by at least ``min_rows`` rows of ``df``.
+
+    One aggregate, combined on the map side. At most ``rows / min_rows`` keys
+    qualify, so the list that reaches the Spark driver has a proven bound.
+    """
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    return [r[0] for r in counts.filter(F.col("__rows") >= min_rows).select(key).collect()]
+
+
+def salted_join(
+    spread: DataFrame,
+    copied: DataFrame,
+    key: str,
+    how: str = "inner",
+    min_rows: int = HOT_KEY_ROWS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Equi-join ``spread`` (the side that may hold hot keys) with ``copied`` on ``key``.
+
+    Keys with at least ``min_rows`` rows in ``spread`` are hot: their rows get
+    a salt from a hash of the row, and ``copied``'s rows for those keys are
+    repeated once per salt, so a key holding a third of all rows is split over
+    ``salts`` tasks instead of one. Every pair still matches exactly once, so
+    inner, left-outer (``spread`` on the left) and left-anti results are
+    unchanged. Without hot keys this is the plain join.
+    """
+    hot = hot_keys(spread, key, min_rows)
+    if not hot:
+        return spread.join(copied, key, how)
+    is_hot = F.coalesce(F.col(key).isin(*hot), F.lit(False))
+    salt_of_row = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in spread.columns]), F.lit(salts))
+    left = spread.withColumn("__salt", F.when(is_hot, salt_of_row).otherwise(F.lit(0)).cast("int"))
+    all_salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    right = copied.withColumn("__salt", F.explode(all_salts))
+    return left.join(right, [key, "__salt"], how).drop("__salt")

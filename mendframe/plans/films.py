@@ -30,7 +30,7 @@ from mendframe.functions.casts import epoch_to_timestamp, fill_zero_from, flag_i
 from mendframe.functions.json import json_type, variant_text, variant_text_array
 from mendframe.functions.patterns import ALT_TITLE_KEYS
 from mendframe.operators.clean import keep_first
-from mendframe.operators.reconcile import anti_join_keys, conflict, pivot_counts
+from mendframe.operators.reconcile import HOT_KEY_ROWS, anti_join_keys, conflict, pivot_counts, salted_join
 from mendframe.operators.records import ATTRS, filter_by_keys, fold_keys, merged_key, parse_records
 
 # Which records are films: one of these director keys, this link key, and not this series key.
@@ -208,15 +208,19 @@ _RECORD_SIDE = {"title": "title_wiki", "budget": "budget_wiki", "release_date":
 _CATALOG_SIDE = {"title": "title_kaggle", "budget": "budget_kaggle", "release_date": "release_date_kaggle", "id": "kaggle_id"}
 
 
-def matched_films(films: DataFrame, catalog: DataFrame) -> DataFrame:
+def matched_films(films: DataFrame, catalog: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every (record, catalog row) pair with equal non-null imdb id, before any removal or fill.
 
     Shared names get ``_wiki`` and ``_kaggle`` suffixes; the catalog ``id`` is
-    ``kaggle_id``. A catalog id repeated on several rows fans out.
+    ``kaggle_id``. A catalog id repeated on several rows fans out; an imdb id
+    carried by ``hot_key_rows`` or more catalog rows is spread over several
+    join tasks (see ``salted_join``).
     """
     left = films.withColumnsRenamed(_RECORD_SIDE)
     right = catalog.withColumnsRenamed(_CATALOG_SIDE).filter(F.col("imdb_id").isNotNull())
-    return left.join(right, "imdb_id", "inner")
+    joined = salted_join(right, left, "imdb_id", "inner", min_rows=hot_key_rows)
+    order = ["imdb_id"] + [c for c in left.columns if c != "imdb_id"] + [c for c in right.columns if c != "imdb_id"]
+    return joined.select(*order)
 
 
 def date_conflict() -> Column:
@@ -312,7 +316,8 @@ def movies_with_ratings(movies: DataFrame, ratings: DataFrame, values: tuple[flo
     """
     dist = rating_distribution(ratings, values)
     names = [c for c in dist.columns if c != "movie_id"]
-    joined = movies.join(dist, movies["kaggle_id"] == dist["movie_id"], "left").drop("movie_id")
+    # A kaggle id carried by many movies rows is spread over several join tasks.
+    joined = salted_join(movies, dist.withColumnRenamed("movie_id", "kaggle_id"), "kaggle_id", "left")
     return joined.select(
         *[F.col(c) for c in movies.columns],
         *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("bigint").alias(n) for n in names],

@@ -111,3 +111,41 @@ def test_distinct_counts_edge_values(spark):
     assert got == {"x": (2, False), "arr": (3, False), "n": (1, True)}
     empty = {r["column_name"]: r["distinct_values"] for r in distinct_counts(df.limit(0)).collect()}
     assert empty == {"x": 0, "arr": 0, "n": 0}
+
+
+def test_hot_catalog_key_is_spread_over_salts(spark):
+    import json
+    from collections import Counter
+
+    from mendframe.sources.tables import CATALOG_COLUMNS
+
+    docs = [(i, "dumps/2026-12-01/films-000.jsonl", json.dumps({"Directed by": "D", "imdb_link": f"https://x/title/tt{i:07d}/"}))
+            for i in range(200)]
+    records = spark.createDataFrame(docs, "record_no long, src_file string, doc string")
+    base = {"adult": "False", "budget": "0", "popularity": "1.0", "video": "False"}
+    # One imdb id carries a third of the catalog rows.
+    rows = [{**base, "id": str(n), "imdb_id": "tt0000007"} for n in range(1000)]
+    rows += [{**base, "id": str(10000 + n), "imdb_id": f"tt{n % 200:07d}"} for n in range(2000)]
+    catalog = spark.createDataFrame(
+        [tuple(r.get(c) for c in CATALOG_COLUMNS) for r in rows], ", ".join(f"{c} string" for c in CATALOG_COLUMNS)
+    )
+    films, cat = FL.wiki_films(records), FL.clean_catalog(catalog)
+    salted = FL.matched_films(films, cat, hot_key_rows=500)
+    plain = FL.matched_films(films, cat, hot_key_rows=10**9)
+    assert salted.columns == plain.columns
+    assert "__salt" in plan(salted) and "__salt" not in plan(plain)
+    got = Counter(tuple(r) for r in salted.select("imdb_id", "record_no", "kaggle_id").collect())
+    assert got == Counter(tuple(r) for r in plain.select("imdb_id", "record_no", "kaggle_id").collect())
+    assert sum(n for (key, _no, _id), n in got.items() if key == "tt0000007") == 1010
+    assert sum(got.values()) == 3000
+
+
+def test_salted_left_and_anti_joins_keep_their_results(spark):
+    from mendframe.operators.reconcile import salted_join
+
+    many = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(300)], "k long, v long")
+    one = spark.createDataFrame([(1, "hot"), (3, "three"), (999, "none")], "k long, name string")
+    for how in ("inner", "left", "left_anti"):
+        salted = salted_join(many, one, "k", how, min_rows=50, salts=8)
+        plain = many.join(one, "k", how)
+        assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str), how
