@@ -101,6 +101,7 @@ def salted_join(
     how: str = "inner",
     min_rows: int = HOT_KEY_ROWS,
     salts: int = SALTS,
+    hot: list | None = None,
 ) -> DataFrame:
     """Equi-join ``spread`` (the side that may hold hot keys) with ``copied`` on ``key``.
 
@@ -109,9 +110,11 @@ def salted_join(
     repeated once per salt, so a key holding a third of all rows is split over
     ``salts`` tasks instead of one. Every pair still matches exactly once, so
     inner, left-outer (``spread`` on the left) and left-anti results are
-    unchanged. Without hot keys this is the plain join.
+    unchanged. Without hot keys this is the plain join. ``hot`` may be given
+    when a cheaper input bounds the key counts (e.g. a table ``spread`` was
+    derived from one row at a time); otherwise it is computed from ``spread``.
     """
-    hot = hot_keys(spread, key, min_rows)
+    hot = hot_keys(spread, key, min_rows) if hot is None else hot
     if not hot:
         return spread.join(copied, key, how)
     is_hot = F.coalesce(F.col(key).isin(*hot), F.lit(False))

@@ -30,7 +30,7 @@ from mendframe.functions.casts import epoch_to_timestamp, fill_zero_from, flag_i
 from mendframe.functions.json import json_type, variant_text, variant_text_array
 from mendframe.functions.patterns import ALT_TITLE_KEYS
 from mendframe.operators.clean import keep_first
-from mendframe.operators.reconcile import HOT_KEY_ROWS, anti_join_keys, conflict, pivot_counts, salted_join
+from mendframe.operators.reconcile import HOT_KEY_ROWS, anti_join_keys, conflict, hot_keys, pivot_counts, salted_join
 from mendframe.operators.records import ATTRS, filter_by_keys, fold_keys, merged_key, parse_records
 
 # Which records are films: one of these director keys, this link key, and not this series key.
@@ -308,22 +308,39 @@ def rating_distribution(ratings: DataFrame, values: tuple[float, ...] | None = N
     return pivot_counts(rated, "movie_id", "rating", "user_id", values, "rating_")
 
 
-def movies_with_ratings(movies: DataFrame, ratings: DataFrame, values: tuple[float, ...] | None = None) -> DataFrame:
+def movies_with_ratings(
+    movies: DataFrame,
+    ratings: DataFrame,
+    values: tuple[float, ...] | None = None,
+    hot_ids: list | None = None,
+) -> DataFrame:
     """Movies with their zero-filled rating distribution; unrated movies get zeros.
 
     Ratings are aggregated to one row per film before the join, so the join
-    moves one row per film however many ratings a film has.
+    moves one row per film however many ratings a film has. ``hot_ids`` lists
+    kaggle ids carried by very many movies rows (see ``catalog_hot_ids``);
+    without it they are counted from ``movies``.
     """
     dist = rating_distribution(ratings, values)
     names = [c for c in dist.columns if c != "movie_id"]
     # A kaggle id carried by many movies rows is spread over several join tasks.
-    joined = salted_join(movies, dist.withColumnRenamed("movie_id", "kaggle_id"), "kaggle_id", "left")
+    joined = salted_join(movies, dist.withColumnRenamed("movie_id", "kaggle_id"), "kaggle_id", "left", hot=hot_ids)
     return joined.select(
         *[F.col(c) for c in movies.columns],
         *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("bigint").alias(n) for n in names],
     )
 
 
+def catalog_hot_ids(clean_catalog_df: DataFrame, min_rows: int = HOT_KEY_ROWS) -> list:
+    """Catalog ids on at least ``min_rows`` typed catalog rows.
+
+    Every movies row comes from one catalog row, so no kaggle id can be carried
+    by more movies rows than catalog rows; counting ids on the catalog (one
+    cheap scan) bounds the hot keys of ``movies`` without building it twice.
+    """
+    return hot_keys(clean_catalog_df.select(F.col("id").alias("kaggle_id")), "kaggle_id", min_rows)
+
+
 def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movies whose ``kaggle_id`` no rating with a user and a value refers to."""
     rated = ratings.filter(F.col("user_id").isNotNull() & F.col("rating").isNotNull())

@@ -100,7 +100,9 @@ def reconcile_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies with one zero-filled count column per rating value, unrated movies included."""
-    return FL.movies_with_ratings(_movies(spark, data_dir), ratings(spark, data_dir))
+    cat = FL.clean_catalog(catalog(spark, data_dir))
+    movies = FL.reconcile(FL.matched_films(_films(spark, data_dir), cat))
+    return FL.movies_with_ratings(movies, ratings(spark, data_dir), hot_ids=FL.catalog_hot_ids(cat))
 
 
 def ratings_typed(spark: SparkSession, data_dir: str) -> DataFrame:

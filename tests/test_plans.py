@@ -149,3 +149,21 @@ def test_salted_left_and_anti_joins_keep_their_results(spark):
         salted = salted_join(many, one, "k", how, min_rows=50, salts=8)
         plain = many.join(one, "k", how)
         assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str), how
+
+
+def test_movies_with_ratings_same_with_catalog_hot_ids(spark, sf001):
+    from collections import Counter
+
+    cat = FL.clean_catalog(jobs.catalog(spark, sf001))
+    movies = FL.reconcile(FL.matched_films(FL.wiki_films(jobs.records(spark, sf001)), cat))
+    ratings = jobs.ratings(spark, sf001)
+    hot = FL.catalog_hot_ids(cat, min_rows=1)
+    assert hot
+    salted = FL.movies_with_ratings(movies, ratings, hot_ids=hot)
+    plain = FL.movies_with_ratings(movies, ratings, hot_ids=[])
+    assert "__salt" in plan(salted) and "__salt" not in plan(plain)
+
+    def bag(df):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
+
+    assert bag(salted) == bag(plain)
