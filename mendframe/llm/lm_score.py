@@ -165,7 +165,7 @@ def score_block(docs: pa.Table, totals: pa.Table, weight: float) -> pa.Table:
     })
 
 
-def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2, weight: float = 100.0) -> DataFrame:
+def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2, weight: float = 300.0) -> DataFrame:
     """Per document its log10 probability (``score``), learnt from all documents but the held-out fold.
 
     A document is held out if the crc32 of its id as text leaves ``held_out_fold`` modulo
