@@ -263,10 +263,12 @@ def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that the ids stand for; token offsets are the running lengths of their tokens."""
 
     def run(batches):
-        tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
+        ranks = read_ranks(ranks_path)
+        tokens = dict(zip(ranks.values(), ranks, strict=True))
         for batch in batches:
-            values, offsets = batch.values.to_pylist(), batch.offsets.to_pylist()
-            yield pa.array([b"".join(map(tokens.__getitem__, values[a:b])) for a, b in zip(offsets, offsets[1:], strict=False)], pa.binary())
+            # One text's ids at a time become Python objects.
+            rows = (batch[i].values.to_pylist() for i in range(len(batch)))
+            yield pa.array([b"".join(map(tokens.__getitem__, row)) for row in rows], pa.binary())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "binary").asNondeterministic()(ids)
