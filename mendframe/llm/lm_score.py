@@ -64,19 +64,30 @@ def edges(parts: int) -> np.ndarray:
     return np.array([(i << 64) // parts for i in range(parts)], np.uint64)
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as differences, equal bytes side by side, so that the shuffle's compression shrinks them."""
+    steps = np.diff(keys, prepend=np.zeros(1, np.uint64))
+    return steps.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 def count_requests(parts: int):
     """Per block, order and key range: the block's distinct keys in order and their training counts."""
 
     def request(table: pa.Table) -> pa.Table:
         counts, held_out, _, orders = ngrams(table)
         train = np.repeat(~held_out, counts)
-        rows = []
+        rows, starts = [], edges(parts)
         for order, keys in enumerate(orders, 1):
             distinct, at = np.unique(keys, return_inverse=True)
             own = np.bincount(at[train], minlength=len(distinct)).astype("<u4")
-            cuts = [*np.searchsorted(distinct, edges(parts)).tolist(), len(distinct)]
+            cuts = [*np.searchsorted(distinct, starts).tolist(), len(distinct)]
             rows += [
-                {"part": part, "order": order, "block": table["block"][0].as_py(), "keys": distinct[a:b].tobytes(), "counts": own[a:b].tobytes()}
+                {"part": part, "order": order, "block": table["block"][0].as_py(), "keys": packed(distinct[a:b] - starts[part]), "counts": own[a:b].tobytes()}
                 for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
             ]
         return pa.Table.from_pylist(rows, pa.schema([("part", pa.int64()), ("order", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
@@ -89,7 +100,7 @@ TOTALS = "block long, `order` int, part long, counts binary, n_tokens long, n_ty
 
 def add_up(table: pa.Table) -> pa.Table:
     """Answer the requests of one key range: total counts per key, and the range's tokens and types."""
-    keys = [np.frombuffer(part, np.uint64) for part in table["keys"].to_pylist()]
+    keys = [unpacked(part) for part in table["keys"].to_pylist()]
     own = np.concatenate([np.frombuffer(part, "<u4") for part in table["counts"].to_pylist()])
     _, at = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(at, weights=own).astype("<u8") if len(own) else np.zeros(0, "<u8")
@@ -173,11 +184,11 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2, wei
     in training documents. Null and empty texts consist of the end token. Rows without an id
     count as training rows. Without training documents every token has probability 1.
 
-    Blocks and key ranges number as many as the shuffle partitions, so they grow with a
+    Blocks and key ranges number twice as many as the shuffle partitions, so they grow with a
     well-sized cluster job. Words are compared by 64-bit keys. ``weight`` is the number of
     observations that a word's probability without context counts for after a known word.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("block")
     dealt = docs.select(block, "doc_id", F.coalesce(fold == held_out_fold, F.lit(False)).alias("held_out"), "text").repartition(parts, "block")
