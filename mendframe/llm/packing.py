@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from mendframe.llm.batches import text_values
 from mendframe.sources.sinks import materialize
 
-CACHED = 500_000
+CACHED = 1_000_000
+MARKS = {b",", b"."}
 GROUP_PIECES = 50_000
 NEARLY_FULL = 0.98
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
@@ -38,18 +39,25 @@ def _tokenizer(path: str):
 def token_ids(texts: list[bytes], tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
     """The ids of each text as little-endian 32-bit integers.
 
-    The tokenizer drops white space and never joins characters across it, so each distinct
-    run of other characters is encoded once and ``known`` keeps its ids between calls.
+    The tokenizer ignores case, drops white space and never joins characters across it, so each
+    distinct run of other characters is encoded once and ``known`` keeps its ids between calls.
     """
-    split = [text.split() for text in texts]
-    missing = list(set().union(*split) - known.keys())
+    # Special tokens such as <|endoftext|> are only recognised as they are written.
+    split = [(text if b"<|" in text else text.lower()).split() for text in texts]
+    missing = set().union(*split) - known.keys()
     if len(known) + len(missing) > CACHED:
         known.clear()
-        missing = list(set().union(*split))
-    for at in range(0, len(missing), 10_000):
-        words = missing[at : at + 10_000]
-        encoded = tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(words, encoded, strict=True))
+        missing = set().union(*split)
+    # A mark after a letter is a token of its own, so such words need not be encoded again.
+    marked = [word for word in missing if word[-1:] in MARKS and word[-2:-1].isalpha()]
+    plain = list((missing.difference(marked) | {word[:-1] for word in marked} | MARKS) - known.keys())
+    for at in range(0, len(plain), 10_000):
+        words = plain[at : at + 10_000]
+        encoded = tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        ends = (4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(words) + 1))).tolist()
+        known.update((word, ids[a:b]) for word, a, b in zip(words, ends, ends[1:], strict=False))
+    known.update((word, known[word[:-1]] + known[word[-1:]]) for word in marked)
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
