@@ -65,8 +65,3 @@ def epoch_to_timestamp(seconds: Column) -> Column:
 def fill_zero_from(primary: Column, fallback: Column) -> Column:
     """``fallback`` where ``primary`` is 0, else ``primary``; a ``NULL`` primary stays ``NULL``."""
     return F.when(primary == 0, fallback).otherwise(primary)
-
-
-def zero_if_null(value: Column) -> Column:
-    """Replace ``NULL`` with 0."""
-    return F.coalesce(value, F.lit(0))

@@ -15,30 +15,35 @@ DOC_MAP_TYPE = "map<string,variant>"
 
 
 def parse_object(doc: Column, what: str = "document") -> Column:
-    """Parse JSON text into ``map<string, variant>``, failing the job on bad input.
+    """Parse JSON text into an array of one ``map<string, variant>``, failing the job on bad input.
+
+    The lambda binds the parsed value, so the checks do not parse again; unfold the array
+    with ``explode_outer``, which keeps the optimizer from copying the parse into filters.
 
     Malformed JSON fails through ``FAILFAST``; valid JSON that is not an object
     (an array, a string, a number) fails through ``raise_error``. If a key
     occurs twice in one object, its last occurrence wins.
     """
-    parsed = F.from_json(doc, DOC_MAP_TYPE, {"mode": "FAILFAST"})
-    keys = F.map_keys(parsed)
-    distinct_keys = F.array_distinct(keys)
-    entries = F.map_entries(parsed)
-    last_wins = F.map_from_arrays(
-        distinct_keys,
-        F.transform(
+
+    def last_wins(parsed: Column) -> Column:
+        entries = F.map_entries(parsed)
+        distinct_keys = F.array_distinct(F.map_keys(parsed))
+        return F.map_from_arrays(
             distinct_keys,
-            lambda k: F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"],
-        ),
-    )
-    checked = F.when(doc.isNull(), F.lit(None))
-    checked = checked.when(
-        parsed.isNull(), F.raise_error(F.lit(f"{what} is not a JSON object"))
-    )
-    # Duplicate keys are rare; only those rows pay for the last-wins rebuild.
-    checked = checked.when(F.size(keys) != F.size(distinct_keys), last_wins)
-    return checked.otherwise(parsed)
+            F.transform(distinct_keys, lambda k: F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"]),
+        )
+
+    def checked(parsed: Column) -> Column:
+        keys = F.map_keys(parsed)
+        return (
+            F.when(doc.isNull(), F.lit(None))
+            .when(parsed.isNull(), F.raise_error(F.lit(f"{what} is not a JSON object")))
+            # Duplicate keys are rare; only those rows pay for the last-wins rebuild.
+            .when(F.size(keys) != F.size(F.array_distinct(keys)), last_wins(parsed))
+            .otherwise(parsed)
+        )
+
+    return F.transform(F.array(F.from_json(doc, DOC_MAP_TYPE, {"mode": "FAILFAST"})), checked)
 
 
 def json_type(value: Column) -> Column:
@@ -80,8 +85,3 @@ def variant_text_array(value: Column) -> Column:
         .when(as_list.isNotNull(), as_list)
         .otherwise(F.array(variant_text(value)))
     )
-
-
-def first_present(attrs: Column, keys: list[str] | tuple[str, ...]) -> Column:
-    """Value of the first key of ``keys`` present in ``attrs``; a present JSON null wins."""
-    return F.coalesce(*[attrs[k] for k in keys])

@@ -1,8 +1,8 @@
-"""Generic cleaning operators: keep-first dedupe, sparse-column pruning, strict drops and renames."""
+"""Generic cleaning operators: keep-first dedupe, sparse-column pruning and strict drops."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,25 +58,8 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str = "input") ->
     return df
 
 
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns by mapping; an unknown source name fails."""
-    require_columns(df, mapping.keys(), "rename source")
-    return df.withColumnsRenamed(dict(mapping))
 
 
-def prefix_columns(df: DataFrame, prefix: str, columns: Iterable[str]) -> DataFrame:
-    """Prefix the named columns, e.g. generated pivot columns ``0.5`` -> ``rating_0.5``."""
-    columns = set(columns)
-    return df.toDF(*[prefix + c if c in columns else c for c in df.columns])
-
-
-def fill_zero(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Replace ``NULL`` with 0 in the named columns (names may contain dots)."""
-    cols = set(columns)
-    return df.select(
-        *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).alias(c) if c in cols else F.col(f"`{c}`") for c in df.columns]
-    )
-
 
 def drop_constant_columns(df: DataFrame, protect: Iterable[str] = ()) -> DataFrame:
     """Drop columns holding a single value (all ``NULL`` counts as one value); one aggregate job."""

@@ -8,36 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_with_suffixes(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    suffixes: tuple[str, str] = ("_left", "_right"),
-    how: str = "inner",
-) -> DataFrame:
-    """Equi-join on ``key``; other column names present on both sides get ``suffixes``.
-
-    ``NULL`` keys never match. A key repeated on either side fans out, one
-    output row per matching pair.
-    """
-    shared = (set(left.columns) & set(right.columns)) - {key}
-    lsuf, rsuf = suffixes
-    left = left.withColumnsRenamed({c: c + lsuf for c in shared})
-    right = right.withColumnsRenamed({c: c + rsuf for c in shared})
-    return left.join(right, key, how)
-
-
 def conflict(later: Column, later_than: str, earlier: Column, earlier_than: str) -> Column:
     """True where ``later`` is after ``later_than`` and ``earlier`` before ``earlier_than``; ``NULL`` is false."""
     cond = (later > F.lit(later_than).cast("date")) & (earlier < F.lit(earlier_than).cast("date"))
     return F.coalesce(cond, F.lit(False))
 
 
-def drop_conflicts(df: DataFrame, cond: Column) -> DataFrame:
-    """Remove rows where ``cond`` (a ``conflict``) holds; rows with unknown dates stay."""
-    return df.filter(~cond)
-
-
 def rating_counts(ratings: DataFrame, keys: Sequence[str] = ("movie_id", "rating"), counted: str = "user_id") -> DataFrame:
     """Rows per ``keys`` that have a non-null ``counted`` column; rows with a ``NULL`` key are dropped.
 
@@ -82,16 +58,18 @@ def anti_join_keys(df: DataFrame, key: str, other: DataFrame, other_key: str) ->
 # Rows a key must hold on the large side of a join before its rows are spread over salts.
 HOT_KEY_ROWS = 100_000
 SALTS = 32
+MOST_HOT_KEYS = 10_000
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """Values of ``key`` held by at least ``min_rows`` rows of ``df``.
+    """Values of ``key`` held by at least ``min_rows`` rows and a ``1 / MOST_HOT_KEYS`` share of ``df``.
 
-    One aggregate, combined on the map side. At most ``rows / min_rows`` keys
-    qualify, so the list that reaches the Spark driver has a proven bound.
+    One aggregate, combined on the map side. At most ``MOST_HOT_KEYS`` keys can have such a
+    share, so the list that reaches the Spark driver is bounded however large ``df`` is.
     """
+    least = max(min_rows, df.count() / MOST_HOT_KEYS)
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    return [r[0] for r in counts.filter(F.col("__rows") >= min_rows).select(key).collect()]
+    return [r[0] for r in counts.filter(F.col("__rows") >= least).select(key).collect()]
 
 
 def salted_join(
@@ -106,7 +84,7 @@ def salted_join(
     """Equi-join ``spread`` (the side that may hold hot keys) with ``copied`` on ``key``.
 
     Keys with at least ``min_rows`` rows in ``spread`` are hot: their rows get
-    a salt from a hash of the row, and ``copied``'s rows for those keys are
+    a salt from their position in the table, so that identical rows part too, and ``copied``'s rows for those keys are
     repeated once per salt, so a key holding a third of all rows is split over
     ``salts`` tasks instead of one. Every pair still matches exactly once, so
     inner, left-outer (``spread`` on the left) and left-anti results are
@@ -118,7 +96,7 @@ def salted_join(
     if not hot:
         return spread.join(copied, key, how)
     is_hot = F.coalesce(F.col(key).isin(*hot), F.lit(False))
-    salt_of_row = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in spread.columns]), F.lit(salts))
+    salt_of_row = F.pmod(F.monotonically_increasing_id(), F.lit(salts))
     left = spread.withColumn("__salt", F.when(is_hot, salt_of_row).otherwise(F.lit(0)).cast("int"))
     all_salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     right = copied.withColumn("__salt", F.explode(all_salts))

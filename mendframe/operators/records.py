@@ -21,7 +21,7 @@ ATTRS = "attrs"
 
 def parse_records(df: DataFrame, doc_col: str = "doc", attrs_col: str = ATTRS) -> DataFrame:
     """Add ``attrs``, the parsed ``doc``; the job fails if a doc is not a JSON object."""
-    return df.withColumn(attrs_col, parse_object(F.col(doc_col)))
+    return df.withColumn(attrs_col, F.explode_outer(parse_object(F.col(doc_col))))
 
 
 def has_key(attrs: Column, key: str) -> Column:

@@ -271,6 +271,21 @@ def reconcile(matched: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def require_record_keys(records: DataFrame) -> None:
+    """Fail if no record carries a key the movies build reads, under any of its names.
+
+    A renamed key would otherwise turn into an empty table or column. One aggregate; an empty
+    record table passes.
+    """
+    fields = {"director key": DIRECTOR_KEYS, **{k: (k,) for k in (*TEXT_FIELDS.values(), *LIST_FIELDS.values())}, **MERGED_FIELDS}
+    attrs = F.col(ATTRS)
+    found = [F.max(F.arrays_overlap(F.map_keys(attrs), F.array(*map(F.lit, names)))).alias(f) for f, names in fields.items()]
+    row = parse_records(records).agg(*found).first()
+    missing = [field for field in fields if row[field] is False]
+    if missing:
+        raise ValueError(f"no record carries these required keys: {missing}")
+
+
 def reconcile_movies(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """The movies table from raw records and the raw catalog."""
     return reconcile(matched_films(wiki_films(records), clean_catalog(catalog)))
@@ -286,15 +301,10 @@ def ratings_typed(ratings: DataFrame) -> DataFrame:
     )
 
 
-def observed_ratings(ratings: DataFrame, limit: int = 10000) -> tuple[float, ...]:
-    """The distinct non-null rating values, ascending; fails past ``limit`` values (a pivot would be unusable)."""
-    values = (
-        ratings.select("rating").filter(F.col("rating").isNotNull()).distinct().orderBy("rating").limit(limit + 1)
-    )
-    found = tuple(float(r["rating"]) for r in values.collect())
-    if len(found) > limit:
-        raise ValueError(f"more than {limit} distinct rating values")
-    return found
+def observed_ratings(ratings: DataFrame) -> tuple[float, ...]:
+    """The distinct non-null rating values, ascending: the columns of the distribution, so as many as its schema holds."""
+    values = ratings.select("rating").filter(F.col("rating").isNotNull()).distinct().orderBy("rating")
+    return tuple(float(r["rating"]) for r in values.collect())
 
 
 def rating_distribution(ratings: DataFrame, values: tuple[float, ...] | None = None) -> DataFrame:

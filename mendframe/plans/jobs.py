@@ -121,16 +121,18 @@ def alt_title_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_daily_refresh(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """The daily run: build movies, replace the movies and ratings tables, report rows written.
 
-    All three inputs are read with fixed schemas and ``movies`` is fully
-    evaluated (every JSON and strict-cast check) before anything is written,
+    All three inputs are read with fixed schemas, the record keys are checked, and both tables
+    are fully evaluated (every JSON and strict-cast check) before anything is written,
     so a bad input leaves the previous tables as they were. Both writes
     replace their table, so a rerun, also after a stop, gives the same tables.
     """
     tables_dir = tables_dir or fresh_dir(spark, "tables")
     recs, cat, rats = records(spark, data_dir), catalog(spark, data_dir), ratings(spark, data_dir)
     movies = FL.reconcile(FL.matched_films(FL.wiki_films(recs), FL.clean_catalog(cat)))
-    S.replace_table(movies, f"{tables_dir}/movies", validate=True)
-    S.replace_table(rats.select(*RATINGS_TABLE_COLUMNS), f"{tables_dir}/ratings", validate=False)
+    FL.require_record_keys(recs)
+    new = {"movies": S.materialize(movies), "ratings": S.materialize(rats.select(*RATINGS_TABLE_COLUMNS))}
+    for name, rows in new.items():
+        S.replace_table(rows, f"{tables_dir}/{name}", validate=False)
     return S.table_row_count(spark, f"{tables_dir}/movies", "movies").unionByName(
         S.table_row_count(spark, f"{tables_dir}/ratings", "ratings")
     )
@@ -166,8 +168,10 @@ def load_audit(spark: SparkSession, data_dir: str, table_path: str | None = None
 def movies_refresh_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge every scrape date's records into the movies table by imdb id, newest scrape winning."""
     table_path = table_path or fresh_dir(spark, "movies")
-    merged = RF.apply_scrapes(spark, records(spark, data_dir), catalog(spark, data_dir), table_path)
-    return merged.select(*FL.MOVIES_COLUMNS)
+    recs, cat = records(spark, data_dir), catalog(spark, data_dir)
+    for day in RF.scrape_dates(recs):
+        RF.apply_scrapes(spark, recs, cat, table_path, [day])
+    return S.read_table(spark, table_path)
 
 
 # ---------------------------------------------------------------- record profiles

@@ -3,14 +3,15 @@
 Instead of rebuilding ``movies`` from every dump, each scrape date's records
 go through the same cleaning and reconciliation, and for every imdb id they
 carry, their rows replace the table's rows with that id (even when the new
-rows are none, e.g. after the date-conflict rule). The table stores each
-row's ``scrape_date``: an id is only replaced by a scrape at least as new as
-the one it came from, so applying a date twice, or an older date after a
-newer one, changes nothing.
-
-The merge is two keyed joins and a union; the merged table is materialised
-with a reliable checkpoint before it overwrites the old one, so the write
-never reads the files it replaces.
+rows are none, e.g. after the date-conflict rule). A table beside ``movies``
+keeps the newest scrape date of every id seen, also of ids without rows: an id
+is only replaced by a scrape at least as new, so applying a date twice, or an
+older date after a newer one, changes nothing. Ids without a stored date, such
+as those of a full refresh, count as oldest.
+
+Both new tables are materialised with reliable checkpoints before they
+overwrite the old ones. The dates are written last, so a run that stopped
+between the two writes is completed by running it again.
 """
 
 from __future__ import annotations
@@ -40,35 +41,17 @@ def newest_records(records: DataFrame) -> DataFrame:
     return keep_first(fields, ["imdb_id"], order)
 
 
-def incoming_movies(newest: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Movies rows built from ``newest_records`` output, with their ``scrape_date``, and the ids claimed."""
-    matched = FL.matched_films(FL.add_parsed_values(newest), FL.clean_catalog(catalog))
-    rows = FL.reconcile(matched, extra=(SCRAPE_DATE,))
-    keys = newest.filter(F.col("imdb_id").isNotNull()).select("imdb_id", F.col(SCRAPE_DATE).alias("__in_date"))
-    return rows, keys
-
-
-def merge_movies(existing: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Merge incoming ``rows`` into ``existing`` by imdb id; the newer scrape date wins, ties go to incoming."""
-    survivors = (
-        existing.join(keys, "imdb_id", "left")
-        .filter(F.col("__in_date").isNull() | (F.col(SCRAPE_DATE) > F.col("__in_date")))
-        .drop("__in_date")
-    )
-    newest_existing = existing.groupBy("imdb_id").agg(F.max(SCRAPE_DATE).alias("__ex_date"))
-    incoming = (
-        rows.join(newest_existing, "imdb_id", "left")
-        .filter(F.col("__ex_date").isNull() | (F.col(SCRAPE_DATE) >= F.col("__ex_date")))
-        .drop("__ex_date")
-    )
-    return survivors.unionByName(incoming)
-
-
-def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The table at ``path``, or an empty table shaped like ``like`` if none exists yet."""
+def scrape_dates(records: DataFrame) -> list[str]:
+    """The distinct scrape dates, oldest first; one per dump day."""
+    days = records.select(scrape_date(F.col("src_file")).cast("string").alias("day")).where("day is not null").distinct()
+    return sorted(row["day"] for row in days.collect())
+
+
+def read_or_empty(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The table at ``path``, or an empty one with ``columns`` if none exists yet."""
     if table_exists(spark, path):
         return read_table(spark, path)
-    return spark.createDataFrame([], like.schema)
+    return spark.createDataFrame([], columns)
 
 
 def apply_scrapes(
@@ -81,16 +64,29 @@ def apply_scrapes(
     """Merge the records of ``dates`` (all dates if ``None``) into the movies table at ``table_path``.
 
     Applying several dates at once equals applying them one by one in rising
-    order. Returns the table's new content, including ``scrape_date``.
+    order. The newest date per id is kept at ``table_path`` with ``_scrape_dates``
+    added. Returns the movies table's new content.
     """
     if dates is not None:
         wanted = [F.lit(d).cast("date") for d in dates]
         records = records.filter(scrape_date(F.col("src_file")).isin(*wanted))
-    # The newest records feed both the new rows and the claimed ids; materialising them once
+    # The newest records feed both the new rows and the ids they claim; materialising them once
     # means the documents are parsed and deduplicated a single time.
     newest = materialize(newest_records(records))
-    rows, keys = incoming_movies(newest, catalog)
-    existing = read_or_empty(spark, table_path, rows)
-    merged = materialize(merge_movies(existing, rows, keys))
-    merged.write.mode("overwrite").parquet(table_path)
+    rows = FL.reconcile(FL.matched_films(FL.add_parsed_values(newest), FL.clean_catalog(catalog)))
+
+    dates_path = f"{table_path.rstrip('/')}_scrape_dates"
+    seen = read_or_empty(spark, dates_path, f"imdb_id string, {SCRAPE_DATE} date")
+    claimed = newest.filter(F.col("imdb_id").isNotNull()).select("imdb_id", SCRAPE_DATE)
+    stored = seen.withColumnRenamed(SCRAPE_DATE, "__stored")
+    as_new = F.col("__stored").isNull() | F.coalesce(F.col(SCRAPE_DATE) >= F.col("__stored"), F.lit(False))
+    accepted = materialize(claimed.join(stored, "imdb_id", "left").filter(as_new).select("imdb_id", SCRAPE_DATE))
+
+    incoming = rows.join(accepted, "imdb_id", "left_semi")
+    if table_exists(spark, table_path):
+        incoming = read_table(spark, table_path).join(accepted, "imdb_id", "left_anti").unionByName(incoming)
+    new_rows = materialize(incoming)
+    new_dates = materialize(seen.join(accepted, "imdb_id", "left_anti").unionByName(accepted))
+    new_rows.write.mode("overwrite").parquet(table_path)
+    new_dates.write.mode("overwrite").parquet(dates_path)
     return read_table(spark, table_path)

@@ -11,7 +11,7 @@ export read as all-text, a typed CSV log, and JSON documents one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,31 +68,79 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     return read_fixed(spark, path, RATINGS_SCHEMA)
 
 
+# Texts that a CSV export writes for a missing value.
+NA_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def csv_header(spark: SparkSession, path: str, **options: object) -> T.StructType:
+    """The columns that a CSV export's header names, as text; reads the first line only."""
+    names = spark.read.options(header=True, **options).csv(path).columns
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+def columns_by_name(
+    df: DataFrame, schema: T.StructType, rename: dict[str, str] | None = None, fill: dict[str, Column] | None = None
+) -> DataFrame:
+    """``schema``'s columns taken from text columns by name, missing-value tokens as ``NULL``, cast strictly.
+
+    ``rename`` maps header names to the schema's; ``fill`` gives a value for columns the file
+    may lack. Any other missing column fails before a job runs.
+    """
+    df = df.withColumnsRenamed(rename or {})
+    fill = fill or {}
+    missing = [f.name for f in schema.fields if f.name not in df.columns and f.name not in fill]
+    if missing:
+        raise ValueError(f"the CSV header lacks required columns: {missing}")
+
+    def value(field: T.StructField) -> Column:
+        if field.name not in df.columns:
+            return fill[field.name].alias(field.name)
+        text = F.col(f"`{field.name}`")
+        found = F.when(~text.isin(*NA_TOKENS), text).cast(field.dataType)
+        return (F.coalesce(found, fill[field.name]) if field.name in fill else found).alias(field.name)
+
+    return df.select(*map(value, schema.fields))
+
+
 def read_dirty_csv(
-    spark: SparkSession, path: str, columns: tuple[str, ...] = CATALOG_COLUMNS, partitions: int | None = None
+    spark: SparkSession,
+    path: str,
+    columns: tuple[str, ...] = CATALOG_COLUMNS,
+    partitions: int | None = None,
+    rename: dict[str, str] | None = None,
 ) -> DataFrame:
     """A CSV export with a header, every field as text; quoted fields may span lines.
 
+    Columns are found by their header names, in any order; all files must share one header.
     Corrupt lines stay as rows (for later domain filters) rather than being
     dropped. Multi-line CSV cannot be split inside a file, so each file is read
     by one task; pass many files for a large export, or ``partitions`` to
     spread the rows over that many tasks after the read (one shuffle).
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    options = {"multiLine": True, "escape": '"', "mode": "PERMISSIVE"}
+    raw = spark.read.schema(csv_header(spark, path, **options)).options(header=True, enforceSchema=False, **options).csv(path)
+    df = columns_by_name(raw, T.StructType([T.StructField(c, T.StringType()) for c in columns]), rename)
     return df.repartition(partitions) if partitions else df
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType = RATINGS_SCHEMA) -> DataFrame:
-    """A line-oriented CSV log with a header, typed by ``schema`` (splittable, no inference pass)."""
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+def read_typed_csv(
+    spark: SparkSession, path: str, schema: T.StructType = RATINGS_SCHEMA, rename: dict[str, str] | None = None
+) -> DataFrame:
+    """A line-oriented CSV log with a header, typed by ``schema`` (splittable, no inference pass).
+
+    Columns are found by their header names, see ``columns_by_name``; without a ``src_file``
+    column each row gets its file's path. For a log headed ``userId, movieId, rating,
+    timestamp`` pass ``rename=RATINGS_EXPORT_NAMES``.
+    """
+    raw = spark.read.schema(csv_header(spark, path)).options(header=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    return columns_by_name(raw, schema, rename, {"src_file": F.col("_metadata.file_path")})
+
+
+# The ratings log's header as exported, and this library's names.
+RATINGS_EXPORT_NAMES = {"userId": "user_id", "movieId": "movie_id", "timestamp": "epoch_seconds"}
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mendframe.operators.reconcile import rating_counts
-from mendframe.sources.tables import RATINGS_SCHEMA
+from mendframe.sources.tables import RATINGS_SCHEMA, columns_by_name, csv_header
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,12 +34,14 @@ def read_arrivals(
 ) -> DataFrame:
     """A stream of the rows of files landing under ``source`` (a folder or glob).
 
-    CSV files are read with a header. A ``src_file`` value missing from a file
-    is filled with the path of the file the row arrived in.
+    CSV columns are found by their header names, so ``source`` must hold a file when the stream
+    starts, and later files must have the same header. A ``src_file`` value missing from a
+    file is filled with the path of the file the row arrived in.
     """
-    reader = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        arriving = spark.readStream.schema(csv_header(spark, source)).options(header=True, enforceSchema=False, maxFilesPerTrigger=files_per_batch)
+        return columns_by_name(arriving.csv(source), schema, fill={"src_file": F.col("_metadata.file_path")})
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch)
     stream = reader.load(source)
     cols = []
     for f in schema.fields:

@@ -167,3 +167,25 @@ def test_movies_with_ratings_same_with_catalog_hot_ids(spark, sf001):
         return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.collect())
 
     assert bag(salted) == bag(plain)
+
+
+def test_each_document_is_parsed_once(spark, sf001):
+    for job in (jobs.clean_wiki_records, jobs.record_key_profile, jobs.reconcile_movies):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1, job.__name__
+
+
+def test_identical_rows_of_a_hot_key_are_spread(spark):
+    from mendframe.operators.reconcile import hot_keys, salted_join
+
+    hot = spark.range(0, 1000, 1, 4).selectExpr("1L as k", "'same' as v")
+    assert hot_keys(hot, "k", 100) == [1]
+    joined = salted_join(hot, spark.createDataFrame([(1, "x")], "k long, w string"), "k", min_rows=100)
+    assert joined.count() == 1000
+
+
+def test_distribution_has_a_column_per_value_however_many(spark):
+    from mendframe.plans import films
+
+    ratings = spark.range(10_050).selectExpr("id as user_id", "1L as movie_id", "id / 2.0D as rating")
+    assert len(films.observed_ratings(ratings)) == 10_050

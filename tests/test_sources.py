@@ -98,3 +98,20 @@ def test_widen_records_and_drop_constant_columns(spark):
     assert rows[0]["B"] is None and rows[0]["c"] is None and rows[1]["c"] is not None
     text = wide.select("i", *[F.to_json(F.col(f"`{c}`")).alias(c) for c in wide.columns[1:]])
     assert drop_constant_columns(text).columns == ["i", "b#1", "c"]
+
+
+def test_csv_columns_are_found_by_header_name(spark, scratch):
+    def log(name, text):
+        path = f"{scratch}/{name}.csv"
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(text)
+        return path
+
+    path = log("reordered", "movie_id,user_id,src_file,epoch_seconds,rating\n2,1,x,5,4.5\n3,NA,x,6,\n")
+    rows = TB.read_typed_csv(spark, path).orderBy("movie_id").collect()
+    assert [(r["user_id"], r["movie_id"], r["rating"]) for r in rows] == [(1, 2, 4.5), (None, 3, None)]
+    path = log("exported", "userId,movieId,rating,timestamp\n1,2,4.5,1240293510\n")
+    row = TB.read_typed_csv(spark, path, rename=TB.RATINGS_EXPORT_NAMES).first()
+    assert (row["user_id"], row["epoch_seconds"]) == (1, 1240293510) and row["src_file"].endswith("exported.csv")
+    with pytest.raises(ValueError, match="movie_id"):
+        TB.read_typed_csv(spark, log("short", "user_id,rating,epoch_seconds\n1,4.5,5\n"))
