@@ -108,7 +108,8 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     """
     ordered = np.sort(lengths)
     sums = np.concatenate(([0], np.cumsum(ordered)))
-    cuts = np.unique(np.concatenate(([0], ordered[ordered <= capacity // 2])))
+    half = capacity // 2
+    cuts = np.unique(np.concatenate(([0], ordered[ordered <= half], capacity + 1 - ordered[ordered > capacity - half])))
     low, high = np.searchsorted(ordered, cuts), np.searchsorted(ordered, capacity - cuts, side="right")
     return int(np.max((len(ordered) - high) + -(-(sums[high] - sums[low]) // capacity), initial=0))
 
