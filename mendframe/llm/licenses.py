@@ -162,10 +162,12 @@ def scan_text(text: bytes, automaton: TemplateAutomaton) -> tuple:
         spaced = b" " + b" ".join(words) + b" "
         for phrase, label in PHRASES.items():
             at = spaced.find(sought := f" {phrase} ".encode())
+            word = before = 0
             while at >= 0:
-                places.append(spaced.count(b" ", 0, at))
+                word += spaced.count(b" ", before, at)
+                places.append(word)
                 named.add(label)
-                at = spaced.find(sought, at + 1)
+                before, at = at, spaced.find(sought, at + 1)
     known = np.fromiter((automaton.ids.get(word, 0) for word in words), np.int32, len(words))
     edges = np.flatnonzero(np.diff(np.concatenate(([0], known > 0, [0]))))
     starts, ends = edges[::2], edges[1::2]

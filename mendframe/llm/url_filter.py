@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_BITS = 64
 BITS_PER_KEY = 4
 KEYS_PER_WORD = 4
+# The filter takes at most 512 KB; a longer list only lets more false positives through to the join.
+MOST_WORDS = 1 << 16
 
 
 def host(url: Column) -> Column:
@@ -27,12 +28,16 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def listed_keys(host: Column, path: Column) -> Column:
-    """Every key under which a rule for this URL can be listed: host suffixes, each with path starts that end in ``/``."""
-    labels, steps = F.split(host, r"\."), F.split(path, "/")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    lengths = F.when(F.size(steps) > 1, F.sequence(F.lit(1), F.size(steps) - 1)).otherwise(F.array().cast("array<int>"))
-    starts = F.transform(lengths, lambda n: F.concat(F.array_join(F.slice(steps, F.lit(1), n), "/"), F.lit("/")))
+def listed_keys(host: Column, path: Column, labels: int, steps: int) -> Column:
+    """Every key under which a rule for this URL can be listed: host suffixes, each with path starts that end in ``/``.
+
+    No rule has more than ``labels`` host labels or ``steps`` slashes, so longer keys are left out.
+    """
+    names, parts = F.split(host, r"\."), F.split(path, "/")
+    first = F.greatest(F.lit(1), F.size(names) - labels + 1)
+    hosts = F.transform(F.sequence(first, F.size(names)), lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
+    lengths = F.when(F.size(parts) > 1, F.sequence(F.lit(1), F.least(F.size(parts) - 1, F.lit(steps)))).otherwise(F.array().cast("array<int>"))
+    starts = F.transform(lengths, lambda n: F.concat(F.array_join(F.slice(parts, F.lit(1), n), "/"), F.lit("/")))
     return F.array_distinct(F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.concat(h, p)))))
 
 
@@ -49,9 +54,11 @@ def filter_bits(key: Column) -> Column:
 
 
 def bloom_filter(rules: DataFrame, words: int) -> DataFrame:
-    """The filter as a single row: a map from word number to the bits set in it."""
+    """The filter as a single row: an array of ``words`` 64-bit words."""
     set_bits = rules.groupBy(filter_word(F.col("rule"), words).alias("word")).agg(F.bit_or(filter_bits(F.col("rule"))).alias("bits"))
-    return set_bits.agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("filter"))
+    every = rules.sparkSession.range(words).select(F.col("id").cast("int").alias("word")).join(set_bits, "word", "left")
+    ordered = F.sort_array(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
+    return every.agg(F.transform(ordered, lambda w: w.bits).alias("filter"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -62,13 +69,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     not listed and is allowed; so are null URLs and those without ``://``, whose host and path
     are empty. Each distinct URL is looked up once, however many rows repeat it.
     """
-    size = max(1, rules.count() // KEYS_PER_WORD)
+    labels = F.size(F.split(F.substring_index("rule", "/", 1), r"\."))
+    listed = rules.agg(F.count("rule"), F.coalesce(F.max(labels), F.lit(1)), F.coalesce(F.max(F.size(F.split("rule", "/")) - 1), F.lit(1))).first()
+    size = min(max(1, listed[0] // KEYS_PER_WORD), MOST_WORDS)
     held = bloom_filter(rules, size).scalar()
     urls = pages.where("url is not null").select("url").distinct()
-    parsed = urls.select("url", listed_keys(host(F.col("url")), path(F.col("url"))).alias("keys"))
+    parsed = urls.select("url", listed_keys(host(F.col("url")), path(F.col("url")), *listed[1:]).alias("keys"))
     keys = parsed.select("url", F.explode("keys").alias("rule"))
     bits = filter_bits(F.col("rule"))
-    present = F.coalesce(F.try_element_at(held, filter_word(F.col("rule"), size)), F.lit(0).cast("long"))
+    present = F.get(held, filter_word(F.col("rule"), size))
     possible = keys.where(present.bitwiseAND(bits) == bits)
     hits = possible.join(rules, "rule").groupBy("url").agg(F.max(F.struct(F.length("rule"), "rule", "verdict")).alias("hit"))
     judged = pages.select("page_id", "url").join(hits, "url", "left")

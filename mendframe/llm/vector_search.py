@@ -1,6 +1,7 @@
 """Exact top-k search by inner product with a pivot table.
 
-The candidates are dealt to groups, and every group receives all queries in blocks. A group
+The candidates are dealt to groups and the queries to blocks; every group meets every block in
+a task of its own, so neither side has to fit into one task. A group
 computes each candidate's distance to a set of pivots once. For a query, the triangle
 inequality over all pivots bounds each candidate's distance from below, and so its inner
 product from above. Candidates are evaluated in the order of that bound until the next bound
@@ -13,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP_ROWS = 8192
+BLOCK_QUERIES = 8192
 PIVOTS = 48
 FOUND = "query_id long, vec_id long, score long"
 
@@ -30,7 +32,8 @@ def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
     rows = column.combine_chunks()
-    return rows.flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+    values = rows.flatten().to_numpy().astype(np.float64)
+    return values.reshape(len(rows), len(values) // len(rows))
 
 
 def choose_pivots(points: np.ndarray, number: int) -> np.ndarray:
@@ -83,16 +86,26 @@ def search_group(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, que
         yield query_id, best_ids, best
 
 
+def dealt(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts).cast("long"))
+
+
+def every(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """Per query (``vec_id``, ``v``) its k best candidates: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Candidates are all rows of ``vectors`` but those with the query's own id. A query gets all
-    candidates if there are fewer than k; without candidates it has no rows. All vectors must
-    have the same length.
+    candidates if there are fewer than k; without candidates it has no rows. Vectors only meet
+    vectors of the same length.
     """
     groups = max(1, -(-vectors.count() // GROUP_ROWS))
-    members = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(groups).cast("long")).alias("group"), "vec_id", "v")
-    asked = queries.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"), "vec_id", "v")
+    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
+    length = F.size("v").alias("length")
+    members = vectors.select(dealt(groups).alias("group"), every(blocks).alias("block"), length, "vec_id", "v")
+    asked = queries.select(every(groups).alias("group"), dealt(blocks).alias("block"), length, "vec_id", "v")
 
     def search(candidates: pa.Table, questions: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -102,6 +115,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         query_ids, ids, scores = (np.concatenate(part) for part in zip(*found, strict=True))
         return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores.astype(np.int64)})
 
-    found = members.groupBy("group").cogroup(asked.groupBy("group")).applyInArrow(search, FOUND)
+    found = members.groupBy("group", "block", "length").cogroup(asked.groupBy("group", "block", "length")).applyInArrow(search, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -40,6 +40,8 @@ def test_license_places_and_spans(spark):
     assert found[1].labels == "apache,mit" and found[1].score == 1.0
     assert (found[2].n_words, found[2].n_base, found[2].first_word, found[2].labels, found[2].score) == (0, 0, None, "", 0.0)
     assert found[3].labels == ""
+    repeated = licenses.scan_text(b"x mit license " * 50_000, licenses._automaton())
+    assert repeated[1:4] == (50_000, 1, 149_998)
 
 
 def test_license_automaton_finds_every_long_template_passage():
@@ -62,6 +64,14 @@ def test_url_rules_longest_wins(spark):
     assert found[1] == found[6] == ("example.net", "net/", "block")
     assert found[2] == ("net", None, "allow") and found[3] == ("xnet", None, "allow")
     assert found[4] == found[5] == ("", None, "allow")
+    assert {r.verdict for r in url_filter.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
+
+
+def test_url_rules_of_a_long_list(spark):
+    rules = spark.range(3000).selectExpr("concat('h', id, '.org/', if(id % 2 = 0, 'a/b/', '')) as rule", "'block' as verdict")
+    pages = spark.range(6000).selectExpr("id as page_id", "concat('https://www.h', id, '.org/a/', if(id % 4 = 0, 'c/d/e', 'b/')) as url")
+    blocked = {r.page_id for r in url_filter.judge_urls(pages, rules).where("verdict = 'block'").collect()}
+    assert blocked == {i for i in range(3000) if i % 4}
 
 
 def test_language_model_base_and_probabilities(docs):
@@ -170,10 +180,13 @@ def test_bit_sliced_comparison_finds_all_close_pairs():
         assert found == {(i, j) for i in range(300) for j in range(firsts[i], i) if int(prints[i] ^ prints[j]).bit_count() <= radius}
 
 
-def test_top_k_equals_brute_force_with_ties(spark):
+def test_top_k_equals_brute_force_with_ties(spark, monkeypatch):
+    # Several groups and blocks, as large tables have.
+    monkeypatch.setattr(vector_search, "GROUP_ROWS", 50)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 2)
     rng = np.random.default_rng(3)
     vectors = np.concatenate([rng.normal(0, 0.2, (150, 8)), np.tile(rng.normal(0, 0.2, 8), (40, 1))]).round(4)
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(500, None), (501, [float("nan")] * 8), (502, [None] * 8)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(500, None), (501, [float("nan")] * 8), (502, [None] * 8), (503, []), (504, [9.0])]
     whole = vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     found = sorted(map(tuple, vector_search.top_k(whole, whole.where("vec_id % 50 = 0")).collect()))
     v = np.floor(256 * vectors).astype(int)
