@@ -152,6 +152,18 @@ def alt_titles(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- catalog
 
 
+def catalog_checks() -> list[tuple[Column, str, Column]]:
+    """What a non-adult catalog row must satisfy: (failed, column, value) per check."""
+    c = F.col
+    bad_date = c("release_date").isNotNull() & F.try_to_date(c("release_date"), "yyyy-MM-dd").isNull()
+    return [
+        (c("budget").try_cast("bigint").isNull(), "budget", c("budget")),
+        (c("id").try_cast("bigint").isNull(), "id", c("id")),
+        (c("popularity").try_cast("double").isNull(), "popularity", c("popularity")),
+        (bad_date, "release_date", c("release_date")),
+    ]
+
+
 def clean_catalog(catalog: DataFrame) -> DataFrame:
     """Non-adult catalog rows with typed columns; ``adult`` is dropped, repeated rows stay.
 
@@ -163,19 +175,7 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
     """
     c = F.col
     kept = c("adult") == "False"
-    checks = require_all(
-        [
-            (c("budget").try_cast("bigint").isNull(), "budget", c("budget")),
-            (c("id").try_cast("bigint").isNull(), "id", c("id")),
-            (c("popularity").try_cast("double").isNull(), "popularity", c("popularity")),
-            (
-                c("release_date").isNotNull() & F.try_to_date(c("release_date"), "yyyy-MM-dd").isNull(),
-                "release_date",
-                c("release_date"),
-            ),
-        ]
-    )
-    return catalog.filter(kept & checks).select(
+    return catalog.filter(kept & require_all(catalog_checks())).select(
         c("belongs_to_collection"),
         c("budget").try_cast("bigint").alias("budget"),
         c("genres"),

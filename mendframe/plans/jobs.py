@@ -20,8 +20,10 @@ from mendframe.operators.reconcile import anti_join_keys, rating_counts
 from mendframe.operators.clean import drop_constant_columns, drop_sparse_columns
 from mendframe.operators.records import ATTRS, key_profile, parse_records, record_attributes, widen_records
 from mendframe.plans import films as FL
+from mendframe.plans import insights as IN
+from mendframe.plans import monitoring as M
 from mendframe.plans import refresh as RF
-from mendframe.plans.sparse import sparse_fields
+from mendframe.plans.sparse import pruned_records, sparse_fields
 from mendframe.session import fresh_dir
 from mendframe.sources import sinks as S
 from mendframe.sources import tables as TB
@@ -127,17 +129,42 @@ def etl_daily_refresh(spark: SparkSession, data_dir: str, tables_dir: str | None
     replace their table, so a rerun, also after a stop, gives the same tables.
     """
     tables_dir = tables_dir or fresh_dir(spark, "tables")
-    recs, cat, rats = records(spark, data_dir), catalog(spark, data_dir), ratings(spark, data_dir)
-    movies = FL.reconcile(FL.matched_films(FL.wiki_films(recs), FL.clean_catalog(cat)))
-    FL.require_record_keys(recs)
-    new = {"movies": S.materialize(movies), "ratings": S.materialize(rats.select(*RATINGS_TABLE_COLUMNS))}
-    for name, rows in new.items():
-        S.replace_table(rows, f"{tables_dir}/{name}", validate=False)
+    replace_tables(records(spark, data_dir), catalog(spark, data_dir), ratings(spark, data_dir), tables_dir)
     return S.table_row_count(spark, f"{tables_dir}/movies", "movies").unionByName(
         S.table_row_count(spark, f"{tables_dir}/ratings", "ratings")
     )
 
 
+def replace_tables(recs: DataFrame, cat: DataFrame, rats: DataFrame, tables_dir: str) -> None:
+    """Replace the movies and ratings tables under ``tables_dir`` once both are fully evaluated."""
+    FL.require_record_keys(recs)
+    new = {"movies": S.materialize(FL.reconcile_movies(recs, cat)), "ratings": S.materialize(rats.select(*RATINGS_TABLE_COLUMNS))}
+    for name, rows in new.items():
+        S.replace_table(rows, f"{tables_dir}/{name}", validate=False)
+
+
+def refresh_from_files(spark: SparkSession, records_path: str, catalog_path: str, ratings_path: str, tables_dir: str | None = None) -> DataFrame:
+    """The daily run on its raw files: a JSON array of records and two CSV exports; returns the stored movies.
+
+    The ratings export is headed ``userId, movieId, rating, timestamp``. CSV columns are found
+    by name, and nothing is replaced if an input lacks a column or key or fails a check.
+    """
+    tables_dir = tables_dir or fresh_dir(spark, "tables")
+    recs, cat = TB.read_record_array(spark, records_path), TB.read_dirty_csv(spark, catalog_path)
+    replace_tables(recs, cat, TB.read_typed_csv(spark, ratings_path, rename=TB.RATINGS_EXPORT_NAMES), tables_dir)
+    return S.read_table(spark, f"{tables_dir}/movies")
+
+
+def refresh_with_quarantine(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Replace the movies table without the input rows that would stop the run; returns those rows, also stored."""
+    tables_dir = tables_dir or fresh_dir(spark, "tables")
+    bad, recs, cat = M.quarantine(records(spark, data_dir), catalog(spark, data_dir))
+    movies = S.materialize(FL.reconcile_movies(recs, cat))
+    S.replace_table(bad, f"{tables_dir}/quarantine")
+    S.replace_table(movies, f"{tables_dir}/movies", validate=False)
+    return S.read_table(spark, f"{tables_dir}/quarantine")
+
+
 def ratings_bulk_reload(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Replace the ratings table with the full log; returns the stored table."""
     table_path = table_path or fresh_dir(spark, "ratings")
@@ -174,6 +201,39 @@ def movies_refresh_upsert(spark: SparkSession, data_dir: str, table_path: str |
     return S.read_table(spark, table_path)
 
 
+# ---------------------------------------------------------------- monitoring and insights
+
+
+def catalog_shifted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows whose fields were shifted by a broken quote."""
+    return M.shifted_lines(catalog(spark, data_dir))
+
+
+def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each scrape's keys and value types differ from earlier scrapes."""
+    return M.schema_drift(records(spark, data_dir))
+
+
+def match_records_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog films for scraped films without an imdb id, found by title and year."""
+    return M.match_by_title(records(spark, data_dir), FL.clean_catalog(catalog(spark, data_dir)))
+
+
+def prune_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scraped field of the deduplicated records, without those that are 90% or more null."""
+    return pruned_records(records(spark, data_dir))
+
+
+def genre_year_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What movies of each genre and year cost, earned and how users rated them."""
+    return IN.genre_year_performance(_movies(spark, data_dir), ratings(spark, data_dir))
+
+
+def predict_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The popularity that earlier movies let expect of those released since 2020."""
+    return IN.predict_popularity(S.materialize(_movies(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- record profiles
 
 

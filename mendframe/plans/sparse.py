@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mendframe.functions import text as T
-from mendframe.functions.json import variant_text
+from mendframe.functions.json import variant_text, variant_text_array
 from mendframe.functions.patterns import ALT_TITLE_KEYS
 from mendframe.operators.clean import keep_first
-from mendframe.operators.records import ATTRS, merged_key
+from mendframe.operators.records import ATTRS, fold_keys, merged_key
 from mendframe.plans import films as FL
 
 # Renamed fields of the widened table: target key -> source keys, highest
@@ -60,6 +60,32 @@ def field_flags(attrs: Column, imdb_id: Column) -> Column:
     return F.concat(plain_flags, F.filter(F.array(*extra), lambda x: x.isNotNull()))
 
 
+def field_values(attrs: Column) -> Column:
+    """Map from each field of one widened record to its value as ``array<string>``; null values have no entry."""
+    hidden = [*{k for keys in RENAMED_FIELDS.values() for k in keys}, *ALT_TITLE_KEYS, "imdb_id", "alt_titles"]
+    plain = F.map_filter(attrs, lambda k, v: ~k.isin(*hidden) & ~F.is_variant_null(v))
+    renamed = [F.struct(F.lit(target).alias("key"), variant_text_array(merged_key(attrs, keys)).alias("value")) for target, keys in RENAMED_FIELDS.items()]
+    merged = F.map_from_entries(F.filter(F.array(*renamed), lambda e: e["value"].isNotNull()))
+    return F.map_concat(F.transform_values(plain, lambda k, v: variant_text_array(v)), merged)
+
+
+def pruned_records(records: DataFrame) -> DataFrame:
+    """The widened record table, one map of ``fields`` per deduplicated record, without sparse fields.
+
+    The names of kept fields reach the Spark driver; each is held by over a tenth of the
+    records, so there are at most ten times as many as an average record has.
+    """
+    kept = [row["column_name"] for row in sparse_fields(records).where("kept").select("column_name").collect()]
+    attrs = F.col(ATTRS)
+    alt_titles = fold_keys(attrs, ALT_TITLE_KEYS)
+    if "alt_titles" not in kept:
+        alt_titles = F.when(F.lit(False), alt_titles)
+    fields = F.map_filter(field_values(attrs), lambda k, v: k.isin(*kept))
+    imdb_id = T.extract_imdb_id(variant_text(attrs[FL.LINK_KEY]))
+    wide = FL.kept_records(records).select("record_no", imdb_id.alias("imdb_id"), fields.alias("fields"), alt_titles.alias("alt_titles"))
+    return keep_first(wide, ["imdb_id"], "record_no")
+
+
 def sparse_fields(records: DataFrame) -> DataFrame:
     """Per field: ``rows`` (deduplicated records), ``nulls`` (absent or null) and ``kept``."""
     kept = FL.kept_records(records)

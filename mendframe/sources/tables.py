@@ -71,7 +71,7 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
 # Texts that a CSV export writes for a missing value.
 NA_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null",
 )
 
 
@@ -162,6 +162,18 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_record_array(spark: SparkSession, path: str) -> DataFrame:
+    """A file that holds one JSON array of scraped records, as ``record_no`` (array position), ``src_file``, ``doc``.
+
+    See ``read_json_array`` for what one array costs.
+    """
+    files = spark.read.text(path, wholetext=True)
+    docs = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
+    checked = F.when(docs.isNull(), F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("_metadata.file_path")))).otherwise(docs)
+    found = files.select(F.col("_metadata.file_path").alias("src_file"), F.posexplode(checked).alias("record_no", "doc"))
+    return found.select(F.col("record_no").cast("bigint").alias("record_no"), "src_file", "doc")
+
+
 def read_json_array(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Files that each hold one JSON array of objects, as ``src_file``, ``src_pos``, ``attrs``.
 
@@ -172,7 +184,7 @@ def read_json_array(spark: SparkSession, path: str, partitions: int | None = Non
     memory: prefer many files, or JSON lines, for large inputs. ``partitions``
     spreads the objects over that many tasks after the read (one shuffle).
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("src_file"), F.col("value")
     )
     arrays = files.select(

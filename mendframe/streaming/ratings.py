@@ -130,3 +130,34 @@ def read_rating_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Current counts: the newest value of each (movie_id, rating) across batches."""
     changes = spark.read.parquet(table_path)
     return changes.groupBy("movie_id", "rating").agg(F.max_by("ratings", "batch_id").alias("ratings"))
+
+
+COMPACTED = -1
+
+
+def counts_version(spark: SparkSession, folder: str) -> str:
+    """The newest complete version of the changes table kept under ``folder``, or the first if none is complete."""
+    complete = [path for path, done in _versions(spark, folder) if done]
+    return max(complete, default=f"{folder}/v000000")
+
+
+def compact_rating_counts(spark: SparkSession, folder: str) -> str:
+    """Write a new version of the changes table with one row per (movie_id, rating), its newest count.
+
+    Pass ``counts_version(spark, folder)`` as ``table_path`` when streaming and reading. The old
+    version stays whole until its owner deletes it, and a version counts only once complete, so a
+    stop loses nothing. Run it between two runs of the stream. Compacted rows rank before every
+    batch: a batch that the stream repeats after a stop brings the same counts again.
+    """
+    newest = read_rating_counts(spark, counts_version(spark, folder)).withColumn("batch_id", F.lit(COMPACTED).cast("bigint"))
+    number = 1 + max(int(path[-6:]) for path, _ in _versions(spark, folder))
+    newest.write.partitionBy("batch_id").parquet(f"{folder}/v{number:06d}")
+    return f"{folder}/v{number:06d}"
+
+
+def _versions(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """Every version's path and whether Spark marked it as complete."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.globStatus(path(f"{folder}/v*")) or []]
+    return [(f"{folder}/{name}", fs.exists(path(f"{folder}/{name}/_SUCCESS"))) for name in names]
