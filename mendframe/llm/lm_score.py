@@ -26,7 +26,8 @@ from mendframe.llm.batches import slices, word_keys
 # Stands for the end of a text, counted like a word.
 END = np.uint64(0x5851F42D4C957F2D)
 PAIR = np.uint64(0xD1342543DE82EF95)
-ORDERS = 2
+# Bytes of text whose n-grams one key range answers for.
+RANGE_BYTES = 8 << 20
 
 
 def token_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -184,14 +185,17 @@ def score_documents(docs: DataFrame, folds: int = 7, held_out_fold: int = 2, wei
     in training documents. Null and empty texts consist of the end token. Rows without an id
     count as training rows. Without training documents every token has probability 1.
 
-    Blocks and key ranges number twice as many as the shuffle partitions, so they grow with a
-    well-sized cluster job. Words are compared by 64-bit keys. ``weight`` is the number of
+    Blocks number twice as many as the shuffle partitions, so they grow with a well-sized cluster
+    job. Key ranges follow the amount of text, so that small inputs on many partitions send few
+    messages. Words are compared by 64-bit keys. ``weight`` is the number of
     observations that a word's probability without context counts for after a known word.
     """
     parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    volume = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    ranges = max(1, -(-volume // RANGE_BYTES))
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("block")
     dealt = docs.select(block, "doc_id", F.coalesce(fold == held_out_fold, F.lit(False)).alias("held_out"), "text").repartition(parts, "block")
-    requests = dealt.groupBy("block").applyInArrow(count_requests(parts), "part long, `order` int, block long, keys binary, counts binary")
+    requests = dealt.groupBy("block").applyInArrow(count_requests(ranges), "part long, `order` int, block long, keys binary, counts binary")
     totals = requests.groupBy("part", "order").applyInArrow(add_up, TOTALS)
     return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(block_scores(weight), SCORES)

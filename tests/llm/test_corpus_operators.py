@@ -74,7 +74,9 @@ def test_url_rules_of_a_long_list(spark):
     assert blocked == {i for i in range(3000) if i % 4}
 
 
-def test_language_model_base_and_probabilities(docs):
+@pytest.mark.parametrize("range_bytes", [1 << 20, 5000])
+def test_language_model_base_and_probabilities(docs, monkeypatch, range_bytes):
+    monkeypatch.setattr(lm_score, "RANGE_BYTES", range_bytes)
     found = by_id(lm_score.score_documents(docs))
     tokens = {i: [*(text or "").encode().lower().split(), None] for i, text in enumerate(ODD)}
     counts = Counter(t for i, own in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2 for t in own)
