@@ -38,33 +38,29 @@ def null_fraction_keep(df: DataFrame, max_null_share: float = 0.9, protect: Iter
 def drop_sparse_columns(df: DataFrame, max_null_share: float = 0.9, protect: Iterable[str] = ()) -> DataFrame:
     """Drop columns that are ``max_null_share`` or more null; ``protect`` lists columns always kept."""
     keep = null_fraction_keep(df, max_null_share, protect)
-    return df.select(*[F.col(f"`{c}`") for c in keep])
+    return drop_columns(df, set(df.columns) - set(keep))
 
 
 def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop columns, failing on an unknown name (Spark's ``drop`` silently ignores it)."""
-    names = list(names)
-    missing = [n for n in names if n not in df.columns]
-    if missing:
-        raise KeyError(f"columns not found: {missing}")
-    return df.drop(*names)
-
-
-def require_columns(df: DataFrame, names: Iterable[str], what: str = "input") -> DataFrame:
-    """Return ``df`` unchanged, or fail before any work if a column is missing."""
-    missing = [n for n in names if n not in df.columns]
-    if missing:
-        raise ValueError(f"{what} lacks required columns: {missing}")
-    return df
-
+    names = set(names)
+    if missing := names - set(df.columns):
+        raise KeyError(f"columns not found: {sorted(missing)}")
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in names])
 
 
+def drop_constant_columns(df: DataFrame, protect: Iterable[str] = ()) -> DataFrame:
+    """Drop columns holding a single value (all ``NULL`` counts as one value); an empty table keeps all.
 
+    One aggregate compares each column's least and greatest value, so no values are shuffled.
+    Columns must have an ordered type, as arrays do and maps do not.
+    """
+    columns = [c for c in df.columns if c not in set(protect)]
+    rows = F.count(F.lit(1))
 
-def drop_constant_columns(df: DataFrame, protect: Iterable[str] = ()) -> DataFrame:
-    """Drop columns holding a single value (all ``NULL`` counts as one value); one aggregate job."""
-    from mendframe.operators.profile import distinct_counts
+    def constant(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        return (rows > 0) & ((F.count(value) == 0) | ((F.count(value) == rows) & F.min(value).eqNullSafe(F.max(value))))
 
-    protect = set(protect)
-    constant = {r["column_name"] for r in distinct_counts(df).filter("constant").collect()}
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if c in protect or c not in constant])
+    found = df.agg(F.array(*[F.when(constant(c), F.lit(c)) for c in columns])).first()[0]
+    return drop_columns(df, [c for c in found if c is not None])

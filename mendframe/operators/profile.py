@@ -43,9 +43,10 @@ def distinct_counts(df: DataFrame, columns: Iterable[str] | None = None) -> Data
     """Per column: ``distinct_values`` (``NULL`` counted as one value) and ``constant``.
 
     Arrays compare as whole ordered lists. Each row is unfolded into narrow
-    ``(column, value as JSON)`` pairs, which are deduplicated (map-side first)
-    and counted per column: two small shuffles of distinct values, rather than
-    one copy of every whole row per counted column.
+    ``(column, value)`` pairs, which are deduplicated (map-side first) and
+    counted per column: two small shuffles of distinct values, rather than one
+    copy of every whole row per counted column. A value travels as its JSON
+    text, or as that text's 16-byte digest where it may be long.
     """
     columns = list(columns or df.columns)
     kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
@@ -54,9 +55,11 @@ def distinct_counts(df: DataFrame, columns: Iterable[str] | None = None) -> Data
         # Grouping treats -0.0 and 0.0 as one value; so does this count.
         return F.when(_q(c) == 0, F.lit(0.0)).otherwise(_q(c)) if kinds[c] in ("double", "float") else _q(c)
 
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.to_json(F.struct(comparable(c).alias("v"))).alias("value")) for c in columns]
-    )
+    def short(c: str) -> Column:
+        text = F.to_json(F.struct(comparable(c).alias("v")))
+        return F.unhex(F.md5(text)) if kinds[c] in ("string", "binary", "array", "map", "struct") else text.cast("binary")
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), short(c).alias("value")) for c in columns])
     counted = (
         df.select(F.inline(pairs))
         .distinct()

@@ -19,6 +19,7 @@ from mendframe.functions.patterns import ALT_TITLE_KEYS
 from mendframe.operators.clean import keep_first
 from mendframe.operators.records import ATTRS, fold_keys, merged_key
 from mendframe.plans import films as FL
+from mendframe.sources.sinks import materialize
 
 # Renamed fields of the widened table: target key -> source keys, highest
 # priority first; the target's own key, if present, ranks last.
@@ -40,7 +41,7 @@ MAX_NULL_SHARE = 0.9
 def field_flags(attrs: Column, imdb_id: Column) -> Column:
     """Array of ``struct(field, is_null)`` for every field of one widened record."""
     renamed_sources = {k for keys in RENAMED_FIELDS.values() for k in keys}
-    hidden = list(renamed_sources | set(ALT_TITLE_KEYS))
+    hidden = [*renamed_sources, *ALT_TITLE_KEYS, "imdb_id"]
     plain = F.map_filter(attrs, lambda k, v: ~k.isin(*hidden))
     plain_flags = F.transform(
         F.map_entries(plain),
@@ -93,14 +94,13 @@ def sparse_fields(records: DataFrame) -> DataFrame:
     per_record = kept.select("record_no", imdb_id.alias("imdb_id"), F.col(ATTRS))
     per_record = per_record.select("record_no", "imdb_id", field_flags(F.col(ATTRS), F.col("imdb_id")).alias("flags"))
     deduped = keep_first(per_record, ["imdb_id"], "record_no")
-    # One count (a single number reaches the Spark driver); it is then a constant in the report.
-    rows = F.lit(deduped.count())
-    present = (
-        deduped.select(F.inline("flags"))
-        .groupBy("field")
-        .agg(F.count_if(~F.col("is_null")).alias("values"))
-    )
-    return present.select(
+    flags = deduped.select(F.inline("flags")).groupBy("field")
+    # One small row per field, kept so that the records are parsed once for the row count and the report.
+    counted = materialize(flags.agg(F.count(F.lit(1)).alias("flagged"), F.count_if(~F.col("is_null")).alias("values")))
+    # Every record has exactly one imdb_id flag.
+    ids = counted.where("field = 'imdb_id'").first()
+    rows = F.lit(ids.flagged if ids else 0).cast("bigint")
+    return counted.select(
         F.col("field").alias("column_name"),
         rows.alias("rows"),
         (rows - F.col("values")).alias("nulls"),

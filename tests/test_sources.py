@@ -98,6 +98,17 @@ def test_widen_records_and_drop_constant_columns(spark):
     assert rows[0]["B"] is None and rows[0]["c"] is None and rows[1]["c"] is not None
     text = wide.select("i", *[F.to_json(F.col(f"`{c}`")).alias(c) for c in wide.columns[1:]])
     assert drop_constant_columns(text).columns == ["i", "b#1", "c"]
+    assert drop_constant_columns(text, protect=["a"]).columns == ["i", "a", "b#1", "c"]
+    assert drop_constant_columns(text.limit(0)).columns == text.columns
+
+
+def test_drop_columns_fails_on_an_unknown_name(spark):
+    from mendframe.operators.clean import drop_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], "a int, `b.c` int, d int")
+    assert drop_columns(df, ["b.c", "d"]).columns == ["a"]
+    with pytest.raises(KeyError, match="nope"):
+        drop_columns(df, ["a", "nope"])
 
 
 def test_csv_columns_are_found_by_header_name(spark, scratch):
