@@ -9,7 +9,6 @@ a stopped run loses no more than its current stage and no stage recomputes anoth
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mendframe.llm import packing, quality, simhash, toxicity
 from mendframe.llm.jobs import table, tokenizer_file
@@ -18,14 +17,12 @@ from mendframe.session import fresh_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity is below the decision threshold."""
-    score = toxicity.score_toxicity(docs, table(spark, data_dir, "labels"))
-    return docs.withColumn("_toxicity", score).where(F.col("_toxicity") < toxicity.DECISION).drop("_toxicity")
+    return docs.where(toxicity.score_toxicity(docs, table(spark, data_dir, "labels")) < toxicity.DECISION)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = quality.judge_quality(docs.withColumnRenamed("quality", "_own_quality"), table(spark, data_dir, "labels"))
-    return judged.where("quality.kept").drop("quality").withColumnRenamed("_own_quality", "quality")
+    return docs.where(quality.judge_quality(docs, table(spark, data_dir, "labels")).kept)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

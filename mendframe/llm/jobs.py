@@ -50,8 +50,9 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizers: str |
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts of every document, and whether the quality filter keeps it."""
-    judged = quality.judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
-    return judged.select("doc_id", "quality.*")
+    docs = table(spark, data_dir, "documents")
+    verdict = quality.judge_quality(docs, table(spark, data_dir, "labels"))
+    return docs.select("doc_id", verdict.alias("quality")).select("doc_id", "quality.*")
 
 
 def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

@@ -117,26 +117,24 @@ def text_rules(text: Column, ratios: np.ndarray) -> Column:
     return text_values(text, start, RULES)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = -0.5, trusted: int = 20_000, min_words: int = 50) -> DataFrame:
-    """The documents with their rule counts, ``llr``, ``base_failed`` and ``kept`` in a struct column ``quality``.
+def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = -0.5, trusted: int = 20_000, min_words: int = 50) -> Column:
+    """A struct column for ``docs``: each text's rule counts, ``llr``, ``base_failed`` and ``kept``.
 
     ``labels`` (``doc_id``, ``quality``) names trusted documents; a sample of at most
     ``trusted`` of them, drawn by hash, fits the target counts. The raw counts cover every
     document. A text fails the rules if it has fewer than ``min_words`` words or if over half
     of them stand in repeated three-word windows; of the others those with a mean log ratio
-    of at least ``threshold`` are kept. Without trusted documents every ratio is 0.
+    of at least ``threshold`` are kept. Null and empty texts fail. Without trusted documents
+    every ratio is 0.
     """
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     sample = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted)
     ratios = log_ratios(trigram_counts(docs.select("doc_id", "text"), sample))
-    names = docs.columns
-    judged = docs.select(*map(quoted, names), text_rules(F.col("text"), ratios).alias("_rules"))
-    rule = F.col("_rules")
-    failed = (rule.n_words < min_words) | (100 * rule.n_repeat_words > 50 * rule.n_words)
-    verdict = F.struct("_rules.*", failed.alias("base_failed"), (~failed & (rule.llr >= threshold)).alias("kept"))
-    return judged.select(*map(quoted, names), verdict.alias("quality"))
 
+    def verdict(rule: Column) -> Column:
+        failed = (rule.n_words < min_words) | (100 * rule.n_repeat_words > 50 * rule.n_words)
+        counts = [rule[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "llr")]
+        return F.struct(*counts, failed.alias("base_failed"), (~failed & (rule.llr >= threshold)).alias("kept"))
 
-def quoted(name: str) -> str:
-    """A column name that may hold dots or blanks, as Spark reads it."""
-    return "`" + name.replace("`", "``") + "`"
+    # The lambda binds the counts, so that each text is read once for all fields.
+    return F.transform(F.array(text_rules(F.col("text"), ratios)), verdict)[0]

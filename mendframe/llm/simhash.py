@@ -202,4 +202,4 @@ def one_per_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFra
     kept = materialize(found.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_rows")))
     once = docs.join(kept.where("_rows = 1").select("doc_id"), "doc_id", "left_semi")
     again = docs.join(kept.where("_rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(again).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    return once.unionByName(again).unionByName(docs.where("doc_id is null")).select(*[f"`{name}`" for name in docs.columns])

@@ -121,10 +121,10 @@ def test_quality_keeps_clean_and_drops_symbol_noise(spark):
     rows = [*enumerate(clean), *enumerate(noise, 100), (200, None), (201, "x y z " * 40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("trusted", F.lit("own"))
     labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int")
-    found = by_id(quality.judge_quality(docs, labels))
+    found = by_id(docs.select("doc_id", quality.judge_quality(docs, labels).alias("quality")))
     assert all(found[i].quality.kept for i in range(40)) and not any(found[i].quality.kept for i in (*range(100, 110), 200, 201))
     assert found[201].quality.n_repeat_words == 120 and found[200].quality.n_words == 0
-    assert by_id(quality.judge_quality(docs, labels.limit(0)))[0].quality.kept
+    assert by_id(docs.select("doc_id", quality.judge_quality(docs, labels.limit(0)).alias("quality")))[0].quality.kept
 
 
 def test_toxicity_learns_unseen_documents(spark):
