@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mendframe.operators.reconcile import HOT_KEY_ROWS, salted_join
+
 BITS_PER_KEY = 4
 KEYS_PER_WORD = 4
 # The filter takes at most 512 KB; a longer list only lets more false positives through to the join.
@@ -61,26 +63,28 @@ def bloom_filter(rules: DataFrame, words: int) -> DataFrame:
     return every.agg(F.transform(ordered, lambda w: w.bits).alias("filter"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per page (``page_id``, ``url``): ``host``, ``path``, the deciding ``rule`` or null, and ``verdict``.
 
     ``rules`` holds ``rule`` (a host and a path start that ends in ``/``, such as
     ``example.com/de/``) and ``verdict`` (``allow`` or ``block``). A URL that no rule fits is
     not listed and is allowed; so are null URLs and those without ``://``, whose host and path
-    are empty. Each distinct URL is looked up once, however many rows repeat it.
+    are empty. Each distinct URL is looked up once, however many rows repeat it; the rows of a
+    URL that at least ``hot_rows`` rows share are spread over several tasks, null ones included.
     """
+    pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
     labels = F.size(F.split(F.substring_index("rule", "/", 1), r"\."))
     listed = rules.agg(F.count("rule"), F.coalesce(F.max(labels), F.lit(1)), F.coalesce(F.max(F.size(F.split("rule", "/")) - 1), F.lit(1))).first()
     size = min(max(1, listed[0] // KEYS_PER_WORD), MOST_WORDS)
     held = bloom_filter(rules, size).scalar()
-    urls = pages.where("url is not null").select("url").distinct()
+    urls = pages.select("url").distinct()
     parsed = urls.select("url", listed_keys(host(F.col("url")), path(F.col("url")), *listed[1:]).alias("keys"))
     keys = parsed.select("url", F.explode("keys").alias("rule"))
     bits = filter_bits(F.col("rule"))
     present = F.get(held, filter_word(F.col("rule"), size))
     possible = keys.where(present.bitwiseAND(bits) == bits)
     hits = possible.join(rules, "rule").groupBy("url").agg(F.max(F.struct(F.length("rule"), "rule", "verdict")).alias("hit"))
-    judged = pages.select("page_id", "url").join(hits, "url", "left")
+    judged = salted_join(pages, hits, "url", "left", hot_rows)
     return judged.select(
         "page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"),
         F.col("hit.rule").alias("rule"), F.coalesce("hit.verdict", F.lit("allow")).alias("verdict"),

@@ -55,11 +55,13 @@ def test_license_automaton_finds_every_long_template_passage():
         assert any(n == len(passage) and automaton.labels[t] == label for t, _, _, n in found)
 
 
-def test_url_rules_longest_wins(spark):
+@pytest.mark.parametrize("hot_rows", [1, 100_000])
+def test_url_rules_longest_wins(spark, hot_rows):
     rules = spark.createDataFrame([("net/", "block"), ("example.net/en/", "allow")], "rule string, verdict string")
     urls = ["http://A.Example.NET/en/1?q", "http://example.net/fr/", "http://net", "http://xnet/", None, "no scheme", "http://example.net/fr/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("rule", F.lit("own"))
-    found = {r.page_id: (r.host, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
+    found = {r.page_id: (r.host, r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules, hot_rows).collect()}
+    assert len(found) == len(urls)
     assert found[0] == ("a.example.net", "example.net/en/", "allow")
     assert found[1] == found[6] == ("example.net", "net/", "block")
     assert found[2] == ("net", None, "allow") and found[3] == ("xnet", None, "allow")
