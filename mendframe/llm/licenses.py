@@ -1,14 +1,18 @@
-"""Find licence notices in texts by matching them against known templates.
+"""Find licence notices in texts by matching them against whole licence texts and usual notices.
 
-All templates share one suffix automaton over their words. A text is streamed through it:
+All templates share one suffix automaton over their words: the notices that name a licence, and
+the licence texts in ``license_texts``, whole and by paragraph. A text is streamed through it:
 at each word the automaton's state gives the longest template passage that ends there.
-Long matches of one template are chained where both orders agree, and the share of the
-template's words that a chain covers decides whether the licence is reported. Fixed phrases
-such as "mit license" are reported wherever their words stand next to each other.
+Long matches of one template are chained where both orders agree. A chain is reported if it
+covers enough of the template's words and also those that tell the licence from the others: its
+name in a notice, or a passage that stands in no other licence's text. Fixed phrases
+such as "mit license" are counted wherever their words stand next to each other.
 """
 
 from __future__ import annotations
 
+import pkgutil
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -20,36 +24,85 @@ from mendframe.llm.batches import text_values
 # Phrases that name a licence, and its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Notices that texts quote in whole or in part, by label.
+# Licence names by label, each with what may follow it in a notice.
+NAMES = [
+    ("mit", "MIT License", ""),
+    ("mit", "Expat License", ""),
+    ("apache", "Apache License", ", Version 2.0"),
+    ("apache", "Apache 2.0", " License"),
+    ("gpl", "GNU General Public License", ", version 2"),
+    ("gpl", "GNU General Public License", ", version 3"),
+    ("gpl", "GNU GPL", " version 3"),
+    ("lgpl", "GNU Lesser General Public License", ", version 3"),
+    ("lgpl", "GNU Lesser General Public License", ", version 2.1"),
+    ("lgpl", "GNU Library General Public License", ", version 2"),
+    ("lgpl", "GNU LGPL", " version 3"),
+    ("agpl", "GNU Affero General Public License", ", version 3"),
+    ("agpl", "GNU AGPL", " version 3"),
+    ("gfdl", "GNU Free Documentation License", ", Version 1.3"),
+    ("mpl", "Mozilla Public License", ", Version 2.0"),
+    ("mpl", "Mozilla Public License", ", Version 1.1"),
+    ("epl", "Eclipse Public License", ", Version 2.0"),
+    ("epl", "Eclipse Public License", ", Version 1.0"),
+    ("bsd", "BSD License", ""),
+    ("bsd", "BSD 2-Clause", " License"),
+    ("bsd", "BSD 3-Clause", " License"),
+    ("bsd", "2-Clause BSD", " License"),
+    ("bsd", "3-Clause BSD", " License"),
+    ("isc", "ISC License", ""),
+    ("zlib", "zlib License", ""),
+    ("boost", "Boost Software License", ", Version 1.0"),
+    ("artistic", "Artistic License", " 2.0"),
+    ("ofl", "SIL Open Font License", ", Version 1.1"),
+    ("unlicense", "The Unlicense", ""),
+    ("cc0", "Creative Commons CC0", " 1.0 Universal"),
+    ("cc0", "CC0 1.0", " Universal"),
+]
+for _version, _kind in (("4.0", " International"), ("3.0", " Unported"), ("2.5", " Generic"), ("2.0", " Generic")):
+    _fixed = "NoDerivatives" if _version == "4.0" else "NoDerivs"
+    for _terms, _long in (
+        ("", ""), ("-NC", "-NonCommercial"), ("-SA", "-ShareAlike"), ("-ND", f"-{_fixed}"),
+        ("-NC-SA", "-NonCommercial-ShareAlike"), ("-NC-ND", f"-NonCommercial-{_fixed}"),
+    ):
+        NAMES.append((f"cc-by{_terms.lower()}", f"Creative Commons Attribution{_long} {_version}", f"{_kind} License"))
+        NAMES.append((f"cc-by{_terms.lower()}", f"CC BY{_terms} {_version}", ""))
+
+FRAMES = (
+    "Licensed under {}.", "Licensed under the {}.", "Released under the {}.", "Distributed under the terms of the {}.",
+    "This work is licensed under a {}.", "This work is licensed under the {}.",
+)
+
+# Notices as (label, text), and the licence name in each.
+NOTICES = {(label, frame.format(name + more)): name for label, name, rest in NAMES for more in {"", rest} for frame in FRAMES}
+
+TEXTS = (
+    "agpl-3", "apache-2.0", "artistic-1.0", "boost-1.0", "bsd-3-clause", "cc0-1.0", "gfdl-1.2", "gfdl-1.3", "gpl-1", "gpl-2",
+    "gpl-3", "isc", "lgpl-2", "lgpl-2.1", "lgpl-3", "mit", "mpl-1.1", "mpl-2.0", "unlicense", "zlib",
+)
+PARAGRAPH_WORDS = 15
+
+
+def paragraphs(text: str) -> list[str]:
+    """A licence text's paragraphs and list items; headings and short ones join what follows."""
+    found, held = [], ""
+    for part in re.split(r"\n\s*\n|\n(?=\s*(?:\d+\.|\(?[a-z]\)|\*)\s)", text):
+        held = f"{held} {part}".strip()
+        if len(held.split()) >= PARAGRAPH_WORDS:
+            found.append(held)
+            held = ""
+    if held:
+        found[-1] = f"{found[-1]} {held}"
+    return found
+
+
+def license_text(name: str) -> str:
+    return pkgutil.get_data(__name__, f"license_texts/{name}.txt").decode()
+
+
+# Whole texts stand beside their paragraphs, which are often quoted alone.
 TEMPLATES = [
-    ("mit", "Released under the MIT License."),
-    (
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the Software), to deal in the Software without restriction, including without limitation "
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
-        "and to permit persons to whom the Software is furnished to do so",
-    ),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
-    (
-        "apache",
-        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-        "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
-    ),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    (
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    *NOTICES,
+    *((name.split("-")[0], part) for name in TEXTS for text in [license_text(name)] for part in (text, *paragraphs(text))),
 ]
 
 # Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a blank.
@@ -62,9 +115,13 @@ FIELDS = (
 
 
 class TemplateAutomaton:
-    """A suffix automaton of all templates' words; each state knows where its passages end in every template."""
+    """A suffix automaton of all templates' words; each state knows where its passages end in every template.
 
-    def __init__(self, templates: list[tuple[str, str]]) -> None:
+    ``names`` gives the words that tell a template's licence; a template without an entry is told by
+    any passage of ``TELLING`` words or more that no other label's templates have.
+    """
+
+    def __init__(self, templates: list[tuple[str, str]], names: dict[tuple[str, str], str]) -> None:
         self.labels = [label for label, _ in templates]
         worded = [text.encode().translate(TO_WORDS).split() for _, text in templates]
         self.sizes = [len(words) for words in worded]
@@ -72,13 +129,31 @@ class TemplateAutomaton:
         self.arcs: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.ends: list[set[tuple[int, int]]] = [set()]
+        prefixes: list[list[int]] = []
         for template, words in enumerate(worded):
             last = 0
+            prefixes.append([])
             for at, word in enumerate(words):
                 last = self._extend(last, self.ids[word])
                 self.ends[last].add((template, at))
-        for state in sorted(range(1, len(self.link)), key=lambda s: -self.length[s]):
-            self.ends[self.link[state]] |= self.ends[state]
+                prefixes[-1].append(last)
+        by_length = sorted(range(1, len(self.link)), key=self.length.__getitem__)
+        for state in reversed(by_length):
+            if self.link[state]:
+                self.ends[self.link[state]] |= self.ends[state]
+        # The fewest words with which a state's passages stand under one label only.
+        self.telling = [NEVER] * len(self.link)
+        for state in by_length:
+            if len({self.labels[template] for template, _ in self.ends[state]}) == 1:
+                self.telling[state] = min(self.telling[self.link[state]], max(TELLING, self.length[self.link[state]] + 1))
+        self.told_by = [[self.telling[state] for state in states] for states in prefixes]
+        self.names: dict[int, tuple[int, int]] = {}
+        for template, key in enumerate(templates):
+            if key in names:
+                name = names[key].encode().translate(TO_WORDS).split()
+                first = next(i for i in range(self.sizes[template]) if worded[template][i : i + len(name)] == name)
+                self.names[template] = first, first + len(name) - 1
+        self.notice_ends = [[end for end in ends if end[0] in self.names] for ends in self.ends]
 
     def _state(self, length: int, arcs: dict[int, int], link: int) -> int:
         self.length.append(length)
@@ -109,8 +184,8 @@ class TemplateAutomaton:
             self.link[new] = self._split(last, word, self.arcs[last][word])
         return new
 
-    def matches(self, words: list[int], start: int) -> list[tuple[int, int, int, int]]:
-        """Maximal matches in a run of known words: (template, end in template, end in text, words)."""
+    def passages(self, words: list[int], start: int) -> list[tuple[int, int, int]]:
+        """Maximal template passages in a run of known words: (state, end in text, words)."""
         found, state, length = [], 0, 0
         for at, word in enumerate([*words, 0]):
             before, had = state, length
@@ -120,11 +195,24 @@ class TemplateAutomaton:
             if word in self.arcs[state]:
                 state, length = self.arcs[state][word], length + 1
             if length <= had and had >= MIN_MATCH:
-                found += [(template, end, start + at - 1, had) for template, end in self.ends[before]]
+                found.append((before, start + at - 1, had))
         return found
 
+    def matches(self, words: list[int], start: int) -> list[tuple[int, int, int, int]]:
+        """Maximal matches in a run of known words: (template, end in template, end in text, words)."""
+        return [(template, end, at, had) for state, at, had in self.passages(words, start) for template, end in self.ends[state]]
+
+    def tells(self, template: int, end: int, words: int) -> bool:
+        """Whether a match covers words that tell the template's licence from the others."""
+        if template in self.names:
+            first, last = self.names[template]
+            return end - words < first and last <= end
+        return words >= self.told_by[template][end]
+
 
 MIN_MATCH = 3
+TELLING = 6
+NEVER = 1 << 30
 MIN_COVER = 0.6
 MAX_GAP = 8
 
@@ -133,31 +221,41 @@ def chains(matches: list[tuple[int, int, int, int]], automaton: TemplateAutomato
     """Chained matches per template: (share of the template covered, template, first text word, words spanned).
 
     A match joins the open chain of its template if it follows it in text and template with
-    few words between.
+    few words between. Chains that do not tell their licence from the others are left out.
     """
     closed, open_chains = [], {}
     for template, end, at, words in sorted(matches, key=lambda m: (m[0], m[2], m[1])):
         chain = open_chains.get(template)
         if chain and at > chain["at"] and end > chain["end"] and at - words - chain["at"] < MAX_GAP:
             new = min(words, end - chain["end"], at - chain["at"])
-            chain.update(at=at, end=end, covered=chain["covered"] + new)
+            chain.update(at=at, end=end, covered=chain["covered"] + new, told=chain["told"] or automaton.tells(template, end, words))
         elif chain is None or at - words >= chain["at"] or words > chain["covered"]:
             if chain:
                 closed.append((template, chain))
-            open_chains[template] = {"first": at - words + 1, "at": at, "end": end, "covered": words}
+            open_chains[template] = {"first": at - words + 1, "at": at, "end": end, "covered": words, "told": automaton.tells(template, end, words)}
     closed += open_chains.items()
-    return [(c["covered"] / automaton.sizes[t], t, c["first"], c["at"] - c["first"] + 1) for t, c in closed]
+    return [(c["covered"] / automaton.sizes[t], t, c["first"], c["at"] - c["first"] + 1) for t, c in closed if c["told"]]
+
+
+def joined_spans(spans: set[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Spans (label, first word, words) in order, those of one label that overlap as one."""
+    found: list[tuple[str, int, int]] = []
+    for label, first, words in sorted(spans):
+        if found and found[-1][0] == label and first < (end := found[-1][1] + found[-1][2]):
+            found[-1] = label, found[-1][1], max(end, first + words) - found[-1][1]
+        else:
+            found.append((label, first, words))
+    return found
 
 
 @lru_cache(maxsize=1)
 def _automaton() -> TemplateAutomaton:
-    return TemplateAutomaton(TEMPLATES)
+    return TemplateAutomaton(TEMPLATES, NOTICES)
 
 
 def scan_text(text: bytes, automaton: TemplateAutomaton) -> tuple:
     words = text.translate(TO_WORDS).split()
-    places: list[int] = []
-    named: set[str] = set()
+    named: dict[str, list[int]] = {}
     if b"license" in words:
         spaced = b" " + b" ".join(words) + b" "
         for phrase, label in PHRASES.items():
@@ -165,17 +263,30 @@ def scan_text(text: bytes, automaton: TemplateAutomaton) -> tuple:
             word = before = 0
             while at >= 0:
                 word += spaced.count(b" ", before, at)
-                places.append(word)
-                named.add(label)
+                named.setdefault(label, []).append(word)
                 before, at = at, spaced.find(sought, at + 1)
+    places = [place for found in named.values() for place in found]
     known = np.fromiter((automaton.ids.get(word, 0) for word in words), np.int32, len(words))
     edges = np.flatnonzero(np.diff(np.concatenate(([0], known > 0, [0]))))
     starts, ends = edges[::2], edges[1::2]
     long = ends - starts >= MIN_MATCH
-    matches = [m for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True) for m in automaton.matches(known[a:b].tolist(), a)]
+    runs = [(known[a:b].tolist(), a) for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True)]
+    passages = [passage for run in runs for passage in automaton.passages(*run)]
+    if any(had >= automaton.telling[state] for state, _, had in passages):
+        matches = [match for run in runs for match in automaton.matches(*run)]
+    else:
+        # Only notices can be told here, so the many places of common words in licence texts are not looked at.
+        matches = [(template, end, at, had) for state, at, had in passages for template, end in automaton.notice_ends[state]]
     found = chains(matches, automaton)
-    spans = sorted({(automaton.labels[t], first, n) for share, t, first, n in found if share >= MIN_COVER})
-    labels = named | {label for label, _, _ in spans}
+    spans = joined_spans({(automaton.labels[t], first, n) for share, t, first, n in found if share >= MIN_COVER})
+    labels = {label for label, _, _ in spans}
+    for label, at in named.items():
+        # A phrase within another licence's notice is part of that licence's name or text.
+        free = np.array(at)
+        for other, first, n in spans:
+            free = free[(free < first) | (free >= first + n)] if other != label else free
+        if len(free):
+            labels.add(label)
     score = min(1.0, max([0.0, *(share for share, _, _, _ in found)]))
     joined = ",".join
     return (

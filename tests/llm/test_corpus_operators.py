@@ -49,12 +49,33 @@ def test_license_automaton_finds_every_long_template_passage():
     random.seed(1)
     for label, template in licenses.TEMPLATES:
         words = template.encode().translate(licenses.TO_WORDS).split()
-        start = random.randrange(len(words) - 4)
-        passage = words[start : start + random.randint(4, len(words) - start)]
+        start = random.randrange(len(words) - 2)
+        passage = words[start : start + random.randint(3, len(words) - start)]
         found = automaton.matches([automaton.ids[w] for w in passage], 0)
         assert any(n == len(passage) and automaton.labels[t] == label for t, _, _, n in found)
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Licensed under the Mozilla Public License, Version 2.0.", "mpl"),
+        ("Licensed under CC BY 4.0.", "cc-by"),
+        ("Licensed under the GNU Lesser General Public License, version 3.", "lgpl"),
+        ("Licensed under the Invented License, Version 2.0.", ""),
+        ("Neither the name of Foo nor the names of its contributors may be used to endorse or promote products derived "
+         "from this software without specific prior written permission.", "bsd"),
+    ],
+)
+def test_license_notices_are_told_by_name_or_own_words(text, labels):
+    assert licenses.scan_text(text.encode(), licenses._automaton())[5] == labels
+
+
+def test_whole_license_texts_get_their_own_label_only():
+    for name in licenses.TEXTS:
+        found = licenses.scan_text(f"Some words before. {licenses.license_text(name)}".encode(), licenses._automaton())
+        assert (name, found[5], found[6]) == (name, name.split("-")[0], 1.0)
+
+
 @pytest.mark.parametrize("hot_rows", [1, 100_000])
 def test_url_rules_longest_wins(spark, hot_rows):
     rules = spark.createDataFrame([("net/", "block"), ("example.net/en/", "allow")], "rule string, verdict string")
