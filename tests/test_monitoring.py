@@ -103,6 +103,35 @@ def test_record_array_over_several_lines(spark, scratch):
     assert [(r.record_no, json.loads(r.doc)) for r in rows] == [(0, {"a": 95.0}), (1, {"b": ["x", None]})]
 
 
+@pytest.mark.parametrize("marks", [("[\n", "", "\n,", "\n]"), ("[", ",", "\n", "]\n")])
+def test_record_array_is_read_in_splits_and_over_files(spark, scratch, marks):
+    start, after, before, end = marks
+    docs = [json.dumps({"n": i, "t": "],[ \"end\"" * (i % 40)}) for i in range(3000)]
+    text = start + (after + before).join(docs) + end
+    cut = text.index("\n", len(text) // 3) + 1
+    for name, part in (("b", text[cut:]), ("a", text[:cut])):
+        with open(f"{scratch}/{name}.json", "w") as file:
+            file.write(part)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        found = read_record_array(spark, scratch)
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len({r.task for r in rows}) > 4
+    assert sorted((r.record_no, json.loads(r.doc)["n"]) for r in rows) == [(i, i) for i in range(3000)]
+
+
+# Made-up damaged arrays: a comma missing, no end.
+@pytest.mark.parametrize("text", ['[\n{"a": 1}\n{"a": 2}\n]', '[\n{"a": 1},\n{"a": 2}\n'])
+def test_damaged_record_array_fails(spark, scratch, text):
+    with open(f"{scratch}/records.json", "w") as file:
+        file.write(text)
+    with pytest.raises(Exception, match="(?i)malformed|not a JSON array"):
+        read_record_array(spark, scratch).collect()
+
+
 def test_compaction_keeps_newest_counts_and_survives_a_stop(spark, scratch):
     folder = f"{scratch}/counts"
 
