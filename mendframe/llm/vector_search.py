@@ -52,7 +52,7 @@ def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def search_group(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query the group's k best candidates other than itself, ties to smaller ids.
+    """For each query the group's k best candidates other than itself, each id once, ties to smaller ids.
 
     Components are whole numbers, so inner products are exact in double precision.
     """
@@ -77,7 +77,8 @@ def search_group(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, que
                 now, rest = rest, rest[:0]
             now = now[ids[now] != query_id]
             best_ids, best = np.concatenate((best_ids, ids[now])), np.concatenate((best, points[now] @ query))
-            top = np.lexsort((best_ids, -best))[:k]
+            top = np.lexsort((best_ids, -best))
+            top = top[np.sort(np.unique(best_ids[top], return_index=True)[1])[:k]]
             best_ids, best = best_ids[top], best[top]
             if len(best) == k:
                 # Equal scores may still win by a smaller id, so equal bounds stay.
@@ -99,7 +100,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Candidates are all rows of ``vectors`` but those with the query's own id. A query gets all
     candidates if there are fewer than k; without candidates it has no rows. Vectors only meet
-    vectors of the same length.
+    vectors of the same length. An id in several rows, on either side, is one query or candidate:
+    its score is the best of any of its vectors.
     """
     groups = max(1, -(-vectors.count() // GROUP_ROWS))
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
@@ -116,5 +118,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores.astype(np.int64)})
 
     found = members.groupBy("group", "block", "length").cogroup(asked.groupBy("group", "block", "length")).applyInArrow(search, FOUND)
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -205,6 +205,25 @@ def test_bit_sliced_comparison_finds_all_close_pairs():
         assert found == {(i, j) for i in range(300) for j in range(firsts[i], i) if int(prints[i] ^ prints[j]).bit_count() <= radius}
 
 
+def test_top_k_counts_repeated_ids_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "GROUP_ROWS", 40)
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.integers(-50, 50, 4).tolist()) for i in range(60)]
+    # Ids 0 to 9 stand twice with the same vector, 10 to 19 with another one.
+    rows += rows[:10] + [(i, rng.integers(-50, 50, 4).tolist()) for i in range(10, 20)]
+    vectors = spark.createDataFrame(rows, "vec_id long, v array<long>")
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vector_search.top_k(vectors, vectors).collect()}
+    want = {}
+    for query in range(60):
+        best = {}
+        for a, v in rows:
+            for b, w in rows:
+                if a == query != b:
+                    best[b] = max(best.get(b, -(10**9)), int(np.dot(v, w)))
+        want |= {(query, rank): pair for rank, pair in enumerate(sorted(best.items(), key=lambda x: (-x[1], x[0]))[:5], 1)}
+    assert found == want
+
+
 def test_top_k_equals_brute_force_with_ties(spark, monkeypatch):
     # Several groups and blocks, as large tables have.
     monkeypatch.setattr(vector_search, "GROUP_ROWS", 50)
