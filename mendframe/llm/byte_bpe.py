@@ -144,6 +144,8 @@ class PairMerger:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int32)
+        self.lengths[list(ranks.values())] = list(map(len, ranks))
         # The ids of a piece as 32-bit integers in one byte string, which joins fast and takes little room.
         self.known: dict[bytes, bytes] = {}
         splits = [(token[:i], token[i:], rank) for token, rank in ranks.items() for i in range(1, len(token))]
@@ -259,8 +261,34 @@ def encode(text: Column, ranks_path: str) -> Column:
     return text_values(text, start, "array<int>")
 
 
+def encode_with_offsets(text: Column, ranks_path: str) -> Column:
+    """Like ``encode``, as a struct of ``ids`` and ``offsets``: the byte at which each token begins in the text."""
+
+    def start():
+        merger = _merger(ranks_path)
+
+        def tokens(texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+            ids = encode_texts(texts, merger)
+            lengths = [merger.lengths[row] for row in ids]
+            return ids, [np.cumsum(row, dtype=np.int32) - row for row in lengths]
+
+        return tokens
+
+    return text_values(text, start, "struct<ids: array<int>, offsets: array<int>>")
+
+
+def decode_span(tokens: Column, first: Column, end: Column, ranks_path: str) -> Column:
+    """The text's bytes from ``first`` up to ``end``, from ``encode_with_offsets``; only tokens that touch them are decoded."""
+    offsets = tokens["offsets"]
+    begin = F.greatest(F.size(F.filter(offsets, lambda at: at <= first)), F.lit(1))
+    stop = F.size(F.filter(offsets, lambda at: at < end))
+    touched = F.slice(tokens["ids"], begin, F.greatest(stop - begin + 1, F.lit(0)))
+    skipped = first - F.coalesce(F.get(offsets, begin - 1), F.lit(0))
+    return F.substring(decode(touched, ranks_path), skipped + 1, F.greatest(end - first, F.lit(0)))
+
+
 def decode(ids: Column, ranks_path: str) -> Column:
-    """The bytes that the ids stand for; token offsets are the running lengths of their tokens."""
+    """The bytes that the ids stand for."""
 
     def run(batches):
         ranks = read_ranks(ranks_path)
@@ -276,8 +304,10 @@ def decode(ids: Column, ranks_path: str) -> Column:
 
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Per document: its token count and digests of its ids and of the bytes decoded from them."""
-    ids = docs.select("doc_id", encode(F.col("text"), ranks_path).alias("ids"))
-    both = ids.select("doc_id", "ids", decode(F.col("ids"), ranks_path).alias("decoded"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
+    tokens = docs.select("doc_id", size, encode_with_offsets(F.col("text"), ranks_path).alias("tokens"))
+    decoded = decode_span(F.col("tokens"), F.lit(0), F.col("size"), ranks_path)
+    both = tokens.select("doc_id", F.col("tokens.ids").alias("ids"), decoded.alias("decoded"))
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -136,6 +136,18 @@ def test_byte_bpe_equals_the_library_and_decodes(docs):
     assert [g.tolist() for g in got] == [library.encode_ordinary(t) for t in texts]
 
 
+def test_byte_bpe_offsets_decode_any_span(docs):
+    path = tokenizer("byte_bpe_50k.tiktoken")
+    tokens = docs.select("doc_id", byte_bpe.encode_with_offsets(F.col("text"), path).alias("tokens"))
+    spans = [(0, 0), (0, 5), (2, 9), (3, 4), (7, 5000)]
+    found = by_id(tokens.select("*", *[byte_bpe.decode_span(F.col("tokens"), F.lit(a), F.lit(b), path).alias(f"s{a}_{b}") for a, b in spans]))
+    names = {rank: token for token, rank in byte_bpe.read_ranks(path).items()}
+    for i, text in enumerate(ODD):
+        raw = (text or "").encode()
+        assert [bytes(found[i][f"s{a}_{b}"]) for a, b in spans] == [raw[a:b] for a, b in spans]
+        assert all(raw.startswith(names[token], at) for token, at in zip(found[i].tokens.ids, found[i].tokens.offsets, strict=True))
+
+
 def test_quality_keeps_clean_and_drops_symbol_noise(spark):
     random.seed(3)
     words = ["lorem", "ipsum", "dolor", "sit", "amet", "magna", "aliqua", "tempor"]
