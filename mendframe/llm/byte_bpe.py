@@ -12,6 +12,7 @@ The boundaries are those of the pattern
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import unicodedata
 from collections.abc import Iterator
@@ -231,6 +232,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of each id."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 @lru_cache(maxsize=2)
 def _merger(path: str) -> PairMerger:
     return PairMerger(read_ranks(path))
@@ -277,22 +284,32 @@ def encode_with_offsets(text: Column, ranks_path: str) -> Column:
     return text_values(text, start, "struct<ids: array<int>, offsets: array<int>>")
 
 
+def span_bytes(ids: np.ndarray, offsets: np.ndarray, first: int, end: int, tokens: dict[int, bytes]) -> bytes:
+    """The text's bytes from ``first`` up to ``end``; the offsets find the tokens that touch them, and only those are decoded."""
+    a, b = max(np.searchsorted(offsets, first, "right") - 1, 0), np.searchsorted(offsets, end)
+    if a >= b:
+        return b""
+    return b"".join(map(tokens.__getitem__, ids[a:b].tolist()))[first - offsets[a] : end - offsets[a]]
+
+
 def decode_span(tokens: Column, first: Column, end: Column, ranks_path: str) -> Column:
     """The text's bytes from ``first`` up to ``end``, from ``encode_with_offsets``; only tokens that touch them are decoded."""
-    offsets = tokens["offsets"]
-    begin = F.greatest(F.size(F.filter(offsets, lambda at: at <= first)), F.lit(1))
-    stop = F.size(F.filter(offsets, lambda at: at < end))
-    touched = F.slice(tokens["ids"], begin, F.greatest(stop - begin + 1, F.lit(0)))
-    skipped = first - F.coalesce(F.get(offsets, begin - 1), F.lit(0))
-    return F.substring(decode(touched, ranks_path), skipped + 1, F.greatest(end - first, F.lit(0)))
+
+    def run(batches):
+        names = _token_bytes(ranks_path)
+        for ids, offsets, firsts, ends in batches:
+            spans = zip(ids, offsets, firsts.to_pylist(), ends.to_pylist(), strict=True)
+            yield pa.array([span_bytes(i.values.to_numpy(), o.values.to_numpy(), a, b, names) for i, o, a, b in spans], pa.binary())
+
+    run.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, "binary").asNondeterministic()(tokens["ids"], tokens["offsets"], first, end)
 
 
 def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that the ids stand for."""
 
     def run(batches):
-        ranks = read_ranks(ranks_path)
-        tokens = dict(zip(ranks.values(), ranks, strict=True))
+        tokens = _token_bytes(ranks_path)
         for batch in batches:
             # One text's ids at a time become Python objects.
             rows = (batch[i].values.to_pylist() for i in range(len(batch)))
@@ -303,14 +320,28 @@ def decode(ids: Column, ranks_path: str) -> Column:
 
 
 def round_trip_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per document: its token count and digests of its ids and of the bytes decoded from them."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
-    tokens = docs.select("doc_id", size, encode_with_offsets(F.col("text"), ranks_path).alias("tokens"))
-    decoded = decode_span(F.col("tokens"), F.lit(0), F.col("size"), ranks_path)
-    both = tokens.select("doc_id", F.col("tokens.ids").alias("ids"), decoded.alias("decoded"))
-    return both.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Per document: its token count and digests of its ids and of the bytes decoded from them.
+
+    One worker encodes a text, decodes the whole of it by its offsets and hashes both, so that no
+    ids travel. A null text counts as an empty one, repeated rows each get their result, and only
+    ``doc_id`` and ``text`` are read, whatever other columns are called.
+    """
+
+    def start():
+        merger, tokens = _merger(ranks_path), _token_bytes(ranks_path)
+        names = {i: str(i) for i in tokens}
+
+        def digests(texts: list[bytes]) -> tuple[list[int], list[str], list[str]]:
+            counts, of_ids, of_bytes = [], [], []
+            for text, ids in zip(texts, encode_texts(texts, merger), strict=True):
+                lengths = merger.lengths[ids]
+                decoded = span_bytes(ids, np.cumsum(lengths) - lengths, 0, len(text), tokens)
+                counts.append(len(ids))
+                of_ids.append(hashlib.sha256(" ".join(map(names.__getitem__, ids.tolist())).encode()).hexdigest())
+                of_bytes.append(hashlib.sha256(decoded).hexdigest())
+            return counts, of_ids, of_bytes
+
+        return digests
+
+    found = text_values(F.col("text"), start, "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
