@@ -76,7 +76,7 @@ FRAMES = (
 NOTICES = {(label, frame.format(name + more)): name for label, name, rest in NAMES for more in {"", rest} for frame in FRAMES}
 
 TEXTS = (
-    "agpl-3", "apache-2.0", "artistic-1.0", "boost-1.0", "bsd-3-clause", "cc0-1.0", "gfdl-1.2", "gfdl-1.3", "gpl-1", "gpl-2",
+    "apache-2.0", "artistic-1.0", "boost-1.0", "bsd-3-clause", "cc0-1.0", "gfdl-1.2", "gfdl-1.3", "gpl-1", "gpl-2",
     "gpl-3", "isc", "lgpl-2", "lgpl-2.1", "lgpl-3", "mit", "mpl-1.1", "mpl-2.0", "unlicense", "zlib",
 )
 PARAGRAPH_WORDS = 15
@@ -279,14 +279,7 @@ def scan_text(text: bytes, automaton: TemplateAutomaton) -> tuple:
         matches = [(template, end, at, had) for state, at, had in passages for template, end in automaton.notice_ends[state]]
     found = chains(matches, automaton)
     spans = joined_spans({(automaton.labels[t], first, n) for share, t, first, n in found if share >= MIN_COVER})
-    labels = {label for label, _, _ in spans}
-    for label, at in named.items():
-        # A phrase within another licence's notice is part of that licence's name or text.
-        free = np.array(at)
-        for other, first, n in spans:
-            free = free[(free < first) | (free >= first + n)] if other != label else free
-        if len(free):
-            labels.add(label)
+    labels = {label for label, _, _ in spans} | named.keys()
     score = min(1.0, max([0.0, *(share for share, _, _, _ in found)]))
     joined = ",".join
     return (
