@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendframe.llm import byte_bpe, licenses, lm_score, packing, quality, simhash, token_counts, toxicity, url_filter, vector_search
+from mendframe.llm import byte_bpe, licenses, lm_score, packing, quality, rank_bpe, simhash, token_counts, toxicity, url_filter, vector_search
 
 # Host and path rules of the URL filter: what they cover and the verdict.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -60,6 +60,11 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizers: str | None
     return byte_bpe.round_trip_digests(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
 
 
+def bpe_digests(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them, for a JSON vocabulary."""
+    return rank_bpe.round_trip_digests(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels outside the held-out fold."""
     docs = table(spark, data_dir, "documents")
