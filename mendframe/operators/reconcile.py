@@ -67,7 +67,10 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     One aggregate, combined on the map side. At most ``MOST_HOT_KEYS`` keys can have such a
     share, so the list that reaches the Spark driver is bounded however large ``df`` is.
     """
-    least = max(min_rows, df.count() / MOST_HOT_KEYS)
+    rows = df.count()
+    if rows < min_rows:
+        return []
+    least = max(min_rows, rows / MOST_HOT_KEYS)
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
     return [r[0] for r in counts.filter(F.col("__rows") >= least).select(key).collect()]
 

@@ -31,12 +31,12 @@ SELECT belongs_to_collection,
        CASE WHEN TRY_CAST(budget AS BIGINT) IS NULL THEN error('bad budget') ELSE CAST(budget AS BIGINT) END AS budget,
        genres,
        homepage,
-       CASE WHEN TRY_CAST(id AS BIGINT) IS NULL THEN error('bad id') ELSE CAST(id AS BIGINT) END AS id,
+       CASE WHEN id IS NOT NULL AND TRY_CAST(id AS BIGINT) IS NULL THEN error('bad id') ELSE CAST(id AS BIGINT) END AS id,
        imdb_id,
        original_language,
        original_title,
        overview,
-       CASE WHEN TRY_CAST(popularity AS DOUBLE) IS NULL THEN error('bad popularity')
+       CASE WHEN popularity IS NOT NULL AND TRY_CAST(popularity AS DOUBLE) IS NULL THEN error('bad popularity')
             ELSE CAST(popularity AS DOUBLE) END AS popularity,
        poster_path,
        production_companies,

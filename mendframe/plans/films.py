@@ -22,7 +22,7 @@ aggregate, the join and the rating aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from mendframe.functions import text as T
@@ -92,9 +92,14 @@ RATING_VALUES = tuple(i / 2 for i in range(1, 11))
 # ---------------------------------------------------------------- records
 
 
-def kept_records(records: DataFrame) -> DataFrame:
-    """Raw records parsed into ``attrs`` and filtered to films, before dedupe."""
+def kept_records(records: DataFrame, keys: Observation | None = None) -> DataFrame:
+    """Raw records parsed into ``attrs`` and filtered to films, before dedupe.
+
+    ``keys`` notes in passing which required keys occur, for ``require_record_keys``.
+    """
     parsed = parse_records(records, "doc", ATTRS)
+    if keys is not None:
+        parsed = parsed.observe(keys, *record_keys_found())
     return filter_by_keys(parsed, any_of=DIRECTOR_KEYS, all_of=[LINK_KEY], none_of=[SERIES_KEY])
 
 
@@ -113,9 +118,9 @@ def record_fields(kept: DataFrame, extra: list[Column] | None = None) -> DataFra
     return kept.select(*cols, *(extra or []))
 
 
-def clean_wiki_records(records: DataFrame) -> DataFrame:
+def clean_wiki_records(records: DataFrame, keys: Observation | None = None) -> DataFrame:
     """One row per imdb id (``NULL`` ids form one group), the smallest ``record_no`` kept."""
-    return keep_first(record_fields(kept_records(records)), ["imdb_id"], "record_no")
+    return keep_first(record_fields(kept_records(records, keys)), ["imdb_id"], "record_no")
 
 
 def _field_type_columns() -> list[Column]:
@@ -139,9 +144,9 @@ def add_parsed_values(clean: DataFrame) -> DataFrame:
     )
 
 
-def wiki_films(records: DataFrame) -> DataFrame:
+def wiki_films(records: DataFrame, keys: Observation | None = None) -> DataFrame:
     """Clean records with their parsed values (parsing runs after dedupe, on fewer rows)."""
-    return add_parsed_values(clean_wiki_records(records))
+    return add_parsed_values(clean_wiki_records(records, keys))
 
 
 def alt_titles(records: DataFrame) -> DataFrame:
@@ -155,21 +160,23 @@ def alt_titles(records: DataFrame) -> DataFrame:
 def catalog_checks() -> list[tuple[Column, str, Column]]:
     """What a non-adult catalog row must satisfy: (failed, column, value) per check."""
     c = F.col
-    bad_date = c("release_date").isNotNull() & F.try_to_date(c("release_date"), "yyyy-MM-dd").isNull()
+
+    def unreadable(name: str, value: Column) -> Column:
+        return c(name).isNotNull() & value.isNull()
+
     return [
         (c("budget").try_cast("bigint").isNull(), "budget", c("budget")),
-        (c("id").try_cast("bigint").isNull(), "id", c("id")),
-        (c("popularity").try_cast("double").isNull(), "popularity", c("popularity")),
-        (bad_date, "release_date", c("release_date")),
+        (unreadable("id", c("id").try_cast("bigint")), "id", c("id")),
+        (unreadable("popularity", c("popularity").try_cast("double")), "popularity", c("popularity")),
+        (unreadable("release_date", F.try_to_date(c("release_date"), "yyyy-MM-dd")), "release_date", c("release_date")),
     ]
 
 
 def clean_catalog(catalog: DataFrame) -> DataFrame:
     """Non-adult catalog rows with typed columns; ``adult`` is dropped, repeated rows stay.
 
-    ``budget``, ``id`` and ``popularity`` must convert and ``release_date`` must be
-    ``yyyy-MM-dd`` or ``NULL``, or the job fails: the refresh cannot load a movie
-    without them. The check is part of the row filter, so it runs for every kept
+    ``budget`` must convert, and ``id``, ``popularity`` and ``release_date`` (``yyyy-MM-dd``) must
+    convert or be ``NULL``, or the job fails: a text there that cannot be read means a broken export. The check is part of the row filter, so it runs for every kept
     row whichever columns a downstream job reads (column pruning cannot drop it).
     Revenue, runtime and votes become ``NULL`` when unreadable.
     """
@@ -271,24 +278,30 @@ def reconcile(matched: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def require_record_keys(records: DataFrame) -> None:
+# What a record table must carry in some record: each field with the keys it may stand under.
+REQUIRED_KEYS = {"director key": DIRECTOR_KEYS, **{k: (k,) for k in (*TEXT_FIELDS.values(), *LIST_FIELDS.values())}, **MERGED_FIELDS}
+
+
+def record_keys_found() -> list[Column]:
+    """One aggregate per required field: whether any record carries it, ``NULL`` without records."""
+    keys = F.map_keys(F.col(ATTRS))
+    return [F.max(F.arrays_overlap(keys, F.array(*map(F.lit, names)))).alias(field) for field, names in REQUIRED_KEYS.items()]
+
+
+def require_record_keys(found: Row) -> None:
     """Fail if no record carries a key the movies build reads, under any of its names.
 
-    A renamed key would otherwise turn into an empty table or column. One aggregate; an empty
-    record table passes.
+    A renamed key would otherwise turn into an empty table or column. ``found`` holds the values of
+    ``record_keys_found``. An empty record table passes.
     """
-    fields = {"director key": DIRECTOR_KEYS, **{k: (k,) for k in (*TEXT_FIELDS.values(), *LIST_FIELDS.values())}, **MERGED_FIELDS}
-    attrs = F.col(ATTRS)
-    found = [F.max(F.arrays_overlap(F.map_keys(attrs), F.array(*map(F.lit, names)))).alias(f) for f, names in fields.items()]
-    row = parse_records(records).agg(*found).first()
-    missing = [field for field in fields if row[field] is False]
+    missing = [field for field in REQUIRED_KEYS if found[field] is False]
     if missing:
         raise ValueError(f"no record carries these required keys: {missing}")
 
 
-def reconcile_movies(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The movies table from raw records and the raw catalog."""
-    return reconcile(matched_films(wiki_films(records), clean_catalog(catalog)))
+def reconcile_movies(records: DataFrame, catalog: DataFrame, keys: Observation | None = None) -> DataFrame:
+    """The movies table from raw records and the raw catalog; ``keys`` observes the records' keys."""
+    return reconcile(matched_films(wiki_films(records, keys), clean_catalog(catalog)))
 
 
 # ---------------------------------------------------------------- ratings

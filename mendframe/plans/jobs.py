@@ -9,7 +9,7 @@ folder) when called and return the stored content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mendframe.functions import text as T
@@ -23,10 +23,12 @@ from mendframe.plans import films as FL
 from mendframe.plans import insights as IN
 from mendframe.plans import monitoring as M
 from mendframe.plans import refresh as RF
+from mendframe.plans.recommend import recommend
 from mendframe.plans.sparse import pruned_records, sparse_fields
 from mendframe.session import fresh_dir
 from mendframe.sources import sinks as S
 from mendframe.sources import tables as TB
+from mendframe.sources.versions import VersionedTables
 
 RECORDS_TABLE = "wiki_records.parquet"
 CATALOG_TABLE = "film_catalog.parquet"
@@ -123,24 +125,25 @@ def alt_title_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_daily_refresh(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """The daily run: build movies, replace the movies and ratings tables, report rows written.
 
-    All three inputs are read with fixed schemas, the record keys are checked, and both tables
-    are fully evaluated (every JSON and strict-cast check) before anything is written,
-    so a bad input leaves the previous tables as they were. Both writes
-    replace their table, so a rerun, also after a stop, gives the same tables.
+    All three inputs are read with fixed schemas. Both tables are written to new folders, which runs
+    every check of keys, JSON and strict casts, and then replace the old pair in one step; a bad input
+    or a stop leaves the old pair. Read them with ``VersionedTables(spark, tables_dir)``.
     """
     tables_dir = tables_dir or fresh_dir(spark, "tables")
     replace_tables(records(spark, data_dir), catalog(spark, data_dir), ratings(spark, data_dir), tables_dir)
-    return S.table_row_count(spark, f"{tables_dir}/movies", "movies").unionByName(
-        S.table_row_count(spark, f"{tables_dir}/ratings", "ratings")
-    )
+    tables = VersionedTables(spark, tables_dir)
+    counts = [tables.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_written")) for name in ("movies", "ratings")]
+    return counts[0].unionByName(counts[1])
 
 
 def replace_tables(recs: DataFrame, cat: DataFrame, rats: DataFrame, tables_dir: str) -> None:
-    """Replace the movies and ratings tables under ``tables_dir`` once both are fully evaluated."""
-    FL.require_record_keys(recs)
-    new = {"movies": S.materialize(FL.reconcile_movies(recs, cat)), "ratings": S.materialize(rats.select(*RATINGS_TABLE_COLUMNS))}
-    for name, rows in new.items():
-        S.replace_table(rows, f"{tables_dir}/{name}", validate=False)
+    """Replace the movies and ratings tables under ``tables_dir`` together, once both are written and checked."""
+    tables, keys = VersionedTables(recs.sparkSession, tables_dir), Observation("record keys")
+    movies = tables.write(FL.reconcile_movies(recs, cat, keys))
+    # Spark drops what it observed if nothing comes out, so the keys of an empty result are looked up again.
+    empty = tables.rows(movies).isEmpty()
+    FL.require_record_keys(parse_records(recs).agg(*FL.record_keys_found()).first() if empty else Row(**keys.get))
+    tables.publish_next({"movies": movies, "ratings": tables.write(rats.select(*RATINGS_TABLE_COLUMNS))})
 
 
 def refresh_from_files(spark: SparkSession, records_path: str, catalog_path: str, ratings_path: str, tables_dir: str | None = None) -> DataFrame:
@@ -152,17 +155,23 @@ def refresh_from_files(spark: SparkSession, records_path: str, catalog_path: str
     tables_dir = tables_dir or fresh_dir(spark, "tables")
     recs, cat = TB.read_record_array(spark, records_path), TB.read_dirty_csv(spark, catalog_path)
     replace_tables(recs, cat, TB.read_typed_csv(spark, ratings_path, rename=TB.RATINGS_EXPORT_NAMES), tables_dir)
-    return S.read_table(spark, f"{tables_dir}/movies")
+    return VersionedTables(spark, tables_dir).read("movies")
 
 
 def refresh_with_quarantine(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
-    """Replace the movies table without the input rows that would stop the run; returns those rows, also stored."""
-    tables_dir = tables_dir or fresh_dir(spark, "tables")
+    """Replace the movies table without the input rows that would stop the run; returns those rows, stored beside it."""
+    tables = VersionedTables(spark, tables_dir or fresh_dir(spark, "tables"))
     bad, recs, cat = M.quarantine(records(spark, data_dir), catalog(spark, data_dir))
-    movies = S.materialize(FL.reconcile_movies(recs, cat))
-    S.replace_table(bad, f"{tables_dir}/quarantine")
-    S.replace_table(movies, f"{tables_dir}/movies", validate=False)
-    return S.read_table(spark, f"{tables_dir}/quarantine")
+    tables.replace({"quarantine": bad, "movies": FL.reconcile_movies(recs, cat)})
+    return tables.read("quarantine")
+
+
+def versioned_refresh(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Publish movies and ratings as one version per scrape date; returns each version's row counts."""
+    tables_dir = tables_dir or fresh_dir(spark, "versions")
+    logged = ratings(spark, data_dir).select(*RATINGS_TABLE_COLUMNS, "src_file")
+    RF.publish_scrape_dates(spark, records(spark, data_dir), catalog(spark, data_dir), logged, tables_dir)
+    return RF.version_counts(spark, tables_dir)
 
 
 def ratings_bulk_reload(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -192,13 +201,17 @@ def load_audit(spark: SparkSession, data_dir: str, table_path: str | None = None
     return S.audited_reload(ratings(spark, data_dir).select(*RATINGS_TABLE_COLUMNS), table_path, "ratings")
 
 
-def movies_refresh_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge every scrape date's records into the movies table by imdb id, newest scrape winning."""
-    table_path = table_path or fresh_dir(spark, "movies")
+def movies_refresh_upsert(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Merge the newest scrape's records into the movies table by imdb id; returns the stored table.
+
+    A new table first gets all earlier scrapes at once, which equals merging them one by one.
+    """
+    tables_dir = tables_dir or fresh_dir(spark, "movies")
     recs, cat = records(spark, data_dir), catalog(spark, data_dir)
-    for day in RF.scrape_dates(recs):
-        RF.apply_scrapes(spark, recs, cat, table_path, [day])
-    return S.read_table(spark, table_path)
+    days = RF.scrape_dates(recs)
+    for part in filter(None, (days[:-1], days[-1:])):
+        RF.apply_scrapes(spark, recs, cat, tables_dir, part)
+    return VersionedTables(spark, tables_dir).read("movies")
 
 
 # ---------------------------------------------------------------- monitoring and insights
@@ -234,6 +247,11 @@ def predict_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return IN.predict_popularity(S.materialize(_movies(spark, data_dir)))
 
 
+def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten films for every user who rated any, by what the whole log tells of their taste."""
+    return recommend(ratings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- record profiles
 
 
@@ -641,8 +659,8 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.rating_distribution(ratings(spark, data_dir))
 
 
-def movies_table_replace(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Replace the movies table, validating every row first; returns the stored table."""
-    table_path = table_path or fresh_dir(spark, "movies")
-    S.replace_table(_movies(spark, data_dir), table_path, validate=True)
-    return S.read_table(spark, table_path)
+def movies_table_replace(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Replace the movies table once its new content is complete and checked; returns the stored table."""
+    tables = VersionedTables(spark, tables_dir or fresh_dir(spark, "movies"))
+    tables.replace({"movies": _movies(spark, data_dir)})
+    return tables.read("movies")

@@ -132,12 +132,17 @@ def test_catalog_drops_adult_and_junk_rows_without_cast_errors(spark):
 
 
 # Made-up bad values for each strict column.
-@pytest.mark.parametrize("field,value", [("budget", "junk"), ("id", None), ("popularity", "x"), ("release_date", "1/2/1950")])
+@pytest.mark.parametrize("field,value", [("budget", "junk"), ("budget", None), ("id", "x"), ("popularity", "x"), ("release_date", "1/2/1950")])
 def test_catalog_strict_value_fails_the_job(spark, field, value):
     with pytest.raises(Exception, match="bad"):
         FL.clean_catalog(_catalog(spark, [GOOD, {**GOOD, field: value}])).collect()
 
 
+def test_catalog_null_id_and_popularity_stay_null(spark):
+    rows = FL.clean_catalog(_catalog(spark, [{**GOOD, "id": None, "popularity": None}])).collect()
+    assert [(r.id, r.popularity) for r in rows] == [(None, None)]
+
+
 def test_video_flag_null_is_false(spark):
     got = FL.clean_catalog(_catalog(spark, [{**GOOD, "video": None}, {**GOOD, "video": "True"}])).collect()
     assert sorted(r["video"] for r in got) == [False, True]
