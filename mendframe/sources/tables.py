@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mendframe.sources.sinks import materialize
+from mendframe.sources.spans import csv_effect, json_effect, read_spanning, with_starts
 
 RECORDS_SCHEMA = T.StructType(
     [
@@ -111,21 +111,23 @@ def read_dirty_csv(
     spark: SparkSession,
     path: str,
     columns: tuple[str, ...] = CATALOG_COLUMNS,
-    partitions: int | None = None,
     rename: dict[str, str] | None = None,
 ) -> DataFrame:
     """A CSV export with a header, every field as text; quoted fields may span lines.
 
     Columns are found by their header names, in any order; all files must share one header.
     Corrupt lines stay as rows (for later domain filters) rather than being
-    dropped. Multi-line CSV cannot be split inside a file, so each file is read
-    by one task; pass many files for a large export, or ``partitions`` to
-    spread the rows over that many tasks after the read (one shuffle).
+    dropped. Many tasks read one file, also where fields hold line breaks (see
+    ``mendframe.sources.spans``).
     """
-    options = {"multiLine": True, "escape": '"', "mode": "PERMISSIVE"}
-    raw = spark.read.schema(csv_header(spark, path, **options)).options(header=True, enforceSchema=False, **options).csv(path)
-    df = columns_by_name(raw, T.StructType([T.StructField(c, T.StringType()) for c in columns]), rename)
-    return df.repartition(partitions) if partitions else df
+    options = {"escape": '"', "mode": "PERMISSIVE"}
+    header = csv_header(spark, path, multiLine=True, **options)
+    found = read_spanning(spark, path, "\n", csv_effect, level=0).withColumn("text", F.regexp_replace("text", "\r$", ""))
+    # The first record of a file is its header. A file's records begin in its first share.
+    first = found.groupBy("src_file").agg(F.min(F.struct("share", "place")).alias("header"))
+    rows = found.join(first, "src_file").where((F.struct("share", "place") != F.col("header")) & (F.col("text") != ""))
+    fields = F.from_csv("text", header.toDDL(), {**options, "multiLine": "true", "maxCharsPerColumn": "-1"})
+    return columns_by_name(rows.select(fields.alias("row")).select("row.*"), T.StructType([T.StructField(c, T.StringType()) for c in columns]), rename)
 
 
 def read_typed_csv(
@@ -164,87 +166,35 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-LONGEST_ELEMENT = 1 << 24
-
-
-def array_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a JSON array that holds one element a line, in any number of splits.
-
-    ``pos`` counts lines over all files in the order of their paths; ``before`` and ``after`` are
-    the marks around the element (bracket or comma), and ``docs`` is the element as a one-item
-    array, null where the line holds none and of another size where it isn't one whole element.
-    The lines are stored first, so that all later steps see the same splits.
-    """
-    value = F.col("value")
-    before, after = F.regexp_extract(value, r"^[\s,\[]*", 0), F.regexp_extract(value, r"[\s,\]]*$", 0)
-    element = F.substring(value, F.length("before") + 1, F.length("value") - F.length("before") - F.length("after"))
-    # The added last item is missing if the line closes the array before its end.
-    parsed = F.from_json(F.concat(F.lit("["), element, F.lit(',"end"]')), "array<string>")
-    whole = F.when(F.get(parsed, F.size(parsed) - 1) == "end", F.slice(parsed, 1, F.size(parsed) - 1))
-    lines = (
-        spark.read.text(path)
-        .select(F.col("_metadata.file_path").alias("src_file"), F.col("_metadata.file_block_start").alias("block"), "value")
-        # A line this long is the whole array rather than an element; it isn't copied for parsing here.
-        .withColumn("value", F.when(F.octet_length("value") <= LONGEST_ELEMENT, value).otherwise("?"))
-        .where(value.rlike(r"\S"))
-        .select("src_file", "block", "value", before.alias("before"), after.alias("after"))
-        .select(
-            "src_file", "block", F.monotonically_increasing_id().alias("id"),
-            *[F.regexp_replace(mark, r"\s", "").alias(mark) for mark in ("before", "after")],
-            F.when(element != "", F.coalesce(whole, F.array().cast("array<string>"))).alias("docs"),
-        )
-    )
-    stored = materialize(lines)
-    splits = stored.groupBy("src_file", "block").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
-    # One row per split, so this window stays small.
-    start = F.sum("lines").over(Window.orderBy("src_file", "block")) - F.col("lines") - F.col("first")
-    starts = splits.select("src_file", "block", start.alias("start"))
-    return stored.join(F.broadcast(starts), ["src_file", "block"]).withColumn("pos", F.col("id") + F.col("start"))
-
-
-def first_element(lines: DataFrame) -> int | None:
-    """The ``pos`` of the first element if ``array_lines`` found one well-formed array, else ``None``."""
-    element, lead, trail = F.col("docs").isNotNull(), F.col("before") == ",", F.col("after") == ","
-    pos = F.col("pos")
-    found = lines.agg(
-        F.count("*").alias("lines"),
-        F.count_if(element).alias("elements"),
-        F.count_if(element & (F.size("docs") != 1)).alias("broken"),
-        F.count_if(~F.col("before").isin("", ",", "[") | ~F.col("after").isin("", ",", "]") | (~element & (lead | trail))).alias("odd"),
-        F.count_if((F.col("before") == "[") != (pos == 0)).alias("opened"),
-        F.max(F.when(F.col("after") == "]", pos)).alias("closed"),
-        F.count_if(F.col("after") == "]").alias("closings"),
-        F.count_if(lead).alias("leads"),
-        F.count_if(trail).alias("trails"),
-        F.min(F.when(element, pos)).alias("first"),
-        F.max(F.when(element, pos)).alias("last"),
-        F.min(F.when(lead, pos)).alias("first_lead"),
-        F.max(F.when(trail, pos)).alias("last_trail"),
-    ).first()
-    if not found.elements or found.broken or found.odd or found.opened or found.closings != 1 or found.closed != found.lines - 1:
-        return None
-    if found.last - found.first + 1 != found.elements or found.leads + found.trails != found.elements - 1:
-        return None
-    leading = not found.trails and (not found.leads or found.first_lead > found.first)
-    trailing = not found.leads and (not found.trails or found.last_trail < found.last)
-    return found.first if leading or trailing else None
-
-
 def read_record_array(spark: SparkSession, path: str) -> DataFrame:
-    """One JSON array of scraped records, as ``record_no`` (array position), ``src_file``, ``doc``.
+    """JSON arrays of scraped records as ``record_no`` (position), ``src_file``, ``doc``.
 
-    An array with one element a line is read by many tasks, and may go on over several files in
-    the order of their paths. In any other layout each file must hold an array of its own, which
-    one task reads; see ``read_json_array`` for what that costs.
+    Many tasks read one file, however the array is laid out: on a single line, pretty-printed or one
+    object a line. One array may go on over several files, which then end between two objects, or each
+    file may hold its own; positions count on in the order of the paths. Fails if an array is damaged
+    or holds anything but objects.
     """
-    lines = array_lines(spark, path)
-    if (first := first_element(lines)) is not None:
-        return lines.where("docs is not null").select((F.col("pos") - first).alias("record_no"), "src_file", F.col("docs")[0].alias("doc"))
-    files = spark.read.text(path, wholetext=True)
-    docs = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
-    checked = F.when(docs.isNull(), F.raise_error(F.concat(F.lit("not a JSON array: "), F.col("_metadata.file_path")))).otherwise(docs)
-    found = files.select(F.col("_metadata.file_path").alias("src_file"), F.posexplode(checked).alias("record_no", "doc"))
-    return found.select(F.col("record_no").cast("bigint").alias("record_no"), "src_file", "doc")
+    found = read_spanning(spark, path, "}", json_effect, level=1)
+    lead = F.regexp_extract("text", r"^[\s,\[]*", 0)
+    doc = F.substring("text", F.length(lead) + 1, F.length("text"))
+    records = found.select("src_file", "share", "place", "rest", F.when(F.col("rest"), F.col("text")).otherwise(lead).alias("marks"), F.concat(doc, F.lit("}")).alias("doc"))
+    marks = F.regexp_replace("marks", r"\s", "")
+    # Before each object stands one mark: the opening bracket or a comma.
+    sound = records.agg(
+        F.count_if(~F.col("rest")).alias("objects"),
+        F.coalesce(F.sum(F.regexp_count(marks, F.lit(","))), F.lit(0)).alias("commas"),
+        F.coalesce(F.sum(F.when(~F.col("rest"), F.regexp_count(marks, F.lit(r"\[")))), F.lit(0)).alias("openings"),
+        F.count_if(F.when(F.col("rest"), ~marks.rlike(r"^,?[\[\]]*$")).otherwise(~F.col("doc").startswith("{"))).alias("others"),
+        F.count_if(F.col("rest") & marks.contains("]")).alias("closings"),
+        (F.max("share") + 1).alias("shares"),
+    ).first()
+    if sound.others or sound.commas + sound.openings != sound.objects or not sound.closings:
+        raise ValueError(f"not a JSON array of objects: {path}")
+    kept = records.where(~F.col("rest"))
+    # One row per share of a file, so this window stays small.
+    counts = kept.groupBy("share").agg(F.count("*").alias("objects"))
+    starts = counts.select("share", (F.sum("objects").over(Window.orderBy("share")) - F.col("objects")).alias("start"))
+    return with_starts(kept, starts, sound.shares).select((F.col("start") + F.col("place")).alias("record_no"), "src_file", "doc")
 
 
 def read_json_array(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
