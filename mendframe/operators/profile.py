@@ -13,6 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mendframe.operators.selection import interpolated
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -105,33 +107,27 @@ def schema_profile(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, column: str, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, std (divisor n - 1), min, p25, p50, p75 and max of the non-null values.
 
-    Exact quantiles interpolate linearly at position ``q * (n - 1)``; their
-    buffer holds one count per distinct value, which suits low-cardinality
-    measures such as ratings. ``approximate`` uses a bounded-memory sketch
-    whose quantiles are values from the data with rank error at most
-    ``n / accuracy``.
+    Exact quantiles interpolate linearly at position ``q * (n - 1)``. They are found by counting
+    (see ``operators.selection``), so a column of any size and with any number of distinct values
+    will do. ``approximate`` takes one pass: its quantiles are values from the data with rank error at
+    most ``n / accuracy``.
     """
-    c = _q(column)
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    quant = F.percentile_approx(c, qs, accuracy) if approximate else F.percentile(c, qs)
-    out = df.agg(
+    c, shares = _q(column), (0.25, 0.5, 0.75)
+    stats = [
         F.count(c).alias("count"),
         F.avg(c).cast("double").alias("mean"),
         F.stddev_samp(c).cast("double").alias("std"),
         F.min(c).cast("double").alias("min"),
-        quant.alias("_q"),
         F.max(c).cast("double").alias("max"),
-    )
-    return out.select(
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("_q")[0].cast("double").alias("p25"),
-        F.col("_q")[1].cast("double").alias("p50"),
-        F.col("_q")[2].cast("double").alias("p75"),
-        "max",
-    )
+    ]
+    if approximate:
+        out = df.agg(*stats, F.percentile_approx(c, F.array(*map(F.lit, shares)), accuracy).alias("_q"))
+        quartiles = [F.col("_q")[i] for i in range(3)]
+    else:
+        out = df.agg(*stats)
+        quartiles = list(map(F.lit, interpolated(df.select(c.alias("value")), "value", shares, out.first()["count"])))
+    named = [value.cast("double").alias(name) for value, name in zip(quartiles, ("p25", "p50", "p75"), strict=True)]
+    return out.select("count", "mean", "std", "min", *named, "max")
 
 
 def equal_width_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
