@@ -34,7 +34,8 @@ def _model(path: str):
 
 def count_texts(texts: list[bytes], model, pieces: dict[bytes, int]) -> list[int]:
     """Tokens per text. ``pieces`` keeps the counts of pre-tokens between calls."""
-    frequencies = [Counter(PRE_TOKEN.findall(b" " + text)) if text else Counter() for text in texts]
+    # The model writes blanks as word starts, so a word start written out in a text is a blank to it.
+    frequencies = [Counter(PRE_TOKEN.findall(b" " + text.replace(WORD_START.encode(), b" "))) if text else Counter() for text in texts]
     missing = list(set().union(*frequencies) - pieces.keys())
     if len(pieces) + len(missing) > CACHED:
         pieces.clear()
