@@ -25,6 +25,8 @@ from mendframe.sources.sinks import materialize
 CACHED = 1_000_000
 MARKS = {b",", b"."}
 GROUP_PIECES = 50_000
+# The first round deals any input to at least so many groups.
+FIRST_GROUPS = 8
 NEARLY_FULL = 0.98
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 
@@ -114,23 +116,23 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return int(np.max((len(ordered) - high) + -(-(sums[high] - sums[low]) // capacity), initial=0))
 
 
-def pack_group(capacity: int, last: bool):
-    """Pack one partition's pieces. Those of sequences that are given up come back with sequence -1."""
+def pack_group(capacity: int):
+    """Pack one group's pieces; ``final`` tells whose sequence need not meet other groups' pieces."""
 
     def pack(table: pa.Table) -> pa.Table:
         lengths = table["length"].to_numpy()
         sequence, offset, room = best_fit(lengths, capacity)
         left = np.array(room)
-        if last:
-            final = left >= 0
-        elif len(room) == lower_bound(lengths, capacity):
-            # No packing of these pieces needs fewer; only the emptiest sequence can still take others'.
+        if len(room) == lower_bound(lengths, capacity) and left.sum() < capacity:
+            # No packing of these pieces needs fewer, and other groups' pieces could only fill the emptiest sequence.
             final = np.arange(len(room)) != left.argmax()
         else:
             final = left <= (1 - NEARLY_FULL) * capacity
-        numbers = np.where(final, (table["group"][0].as_py() << 32) + np.arange(len(room)), -1)
+        numbers = (table["group"][0].as_py() << 32) + np.arange(len(room))
         packed = table.drop_columns(["group"])
-        return packed.append_column("sequence_id", pa.array(numbers[sequence])).append_column("offset", pa.array(offset))
+        for name, values in (("sequence_id", numbers[sequence]), ("offset", offset), ("final", final[sequence])):
+            packed = packed.append_column(name, pa.array(values))
+        return packed
 
     return pack
 
@@ -138,28 +140,32 @@ def pack_group(capacity: int, last: bool):
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """The pieces (with a ``length`` of 1 to ``capacity``) with their ``sequence_id`` and ``offset``.
 
-    Each round keeps what is certified or nearly full and deals the rest to fewer groups, so
-    that documents of different partitions meet. The last round has one group, or begins when
-    a round gave up over half of its pieces.
+    Each round keeps the sequences that are nearly full or of a group that its lower bound certifies. The pieces of the
+    others are dealt anew, to fewer groups, so that documents of different groups meet. This goes on
+    until one group has packed all that is left, or a round no longer lowers the number of sequences.
     """
     numbered = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()))
-    kind = T.StructType([*numbered.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    left, count, packed, number, last = numbered, numbered.count(), [], 0, False
+    added = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()), T.StructField("final", T.BooleanType())]
+    kind = T.StructType([*numbered.schema, *added])
+    placed, count, sequences, packed, number = numbered, numbered.count(), None, [], 0
     while count:
-        groups = -(-count // GROUP_PIECES)
-        last = last or groups == 1
+        groups = max(-(-count // GROUP_PIECES), FIRST_GROUPS >> number, 1)
         group = F.pmod(F.xxhash64("_row", F.lit(number)), F.lit(groups)) + F.lit(number << 24)
-        done = materialize(left.withColumn("group", group).groupBy("group").applyInArrow(pack_group(capacity, last), kind))
-        packed.append(done.where("sequence_id >= 0"))
-        if last:
+        left = placed.select(numbered.columns).withColumn("group", group)
+        done = materialize(left.groupBy("group").applyInArrow(pack_group(capacity), kind))
+        # Every sequence has one piece at its start.
+        begins, is_open = F.col("offset") == 0, ~F.col("final")
+        now = done.agg(F.count_if(begins).alias("all"), F.count_if(is_open).alias("pieces"), F.count_if(is_open & begins).alias("open")).first()
+        worse = sequences is not None and now.all > sequences
+        if groups == 1 or (FIRST_GROUPS >> number <= 1 and sequences is not None and now.all >= sequences):
+            packed.append(placed if worse else done)
             break
-        left = done.where("sequence_id < 0").select(numbered.columns)
-        before, count, number = count, left.count(), number + 1
-        last = count > before // 2
-    found = packed[0] if packed else numbered.selectExpr("*", "0L as sequence_id", "0L as offset")
+        packed.append(done.where("final"))
+        placed, count, sequences, number = done.where(is_open), now.pieces, now.open, number + 1
+    found = packed[0] if packed else numbered.selectExpr("*", "0L as sequence_id", "0L as offset", "true as final")
     for more in packed[1:]:
         found = found.unionByName(more)
-    return found.drop("_row")
+    return found.drop("_row", "final")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -10,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from mendframe.llm import byte_bpe, licenses, lm_score, packing, quality, simhash, token_counts, toxicity, url_filter, vector_search
@@ -120,6 +122,37 @@ def test_token_counts_equal_the_library(docs):
     assert [found[i].n_tokens for i in range(len(ODD))] == [len(model.encode(text or "")) for text in ODD]
 
 
+def test_token_counts_of_texts_with_word_starts_written_out():
+    model, pieces = token_counts._model(tokenizer("piece_bpe_32k.model"))
+    random.seed(9)
+    texts = ["".join(random.choices(["▁", " ", "a", "the", "漢", "\n", "x▁y", "</s>"], k=random.randint(0, 9))) for _ in range(5000)]
+    assert token_counts.count_texts([t.encode() for t in texts], model, pieces) == list(map(len, model.encode(texts)))
+
+
+def test_byte_bpe_digests_equal_the_library(docs):
+    path = tokenizer("byte_bpe_50k.tiktoken")
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
+    found = by_id(byte_bpe.round_trip_digests(docs, path))
+    for i, text in enumerate(ODD):
+        ids = library.encode_ordinary(text or "")
+        digests = [hashlib.sha256(t).hexdigest() for t in (" ".join(map(str, ids)).encode(), (text or "").encode())]
+        assert tuple(found[i]) == (i, len(ids), *digests)
+
+
+def test_packing_exchanges_pieces_until_nothing_is_gained(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    lengths = np.random.default_rng(2).integers(1, 65, 1500)
+    rows = packing.pack_pieces(spark.createDataFrame(list(enumerate(lengths.tolist())), "doc_id long, length long"), 64).collect()
+    assert sorted((r.doc_id, r.length) for r in rows) == list(enumerate(lengths.tolist()))
+    ends = {}
+    for sequence, offset, length in sorted((r.sequence_id, r.offset, r.length) for r in rows):
+        assert offset == ends.get(sequence, 0)
+        ends[sequence] = offset + length
+    apart = sum(len(packing.best_fit(lengths[i : i + 100], 64)[2]) for i in range(0, 1500, 100))
+    assert max(ends.values()) <= 64 and len(ends) < apart and len(ends) <= packing.lower_bound(lengths, 64) * 1.03
+
+
 def test_byte_bpe_equals_the_library_and_decodes(docs):
     import tiktoken
 
