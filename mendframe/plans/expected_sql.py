@@ -53,7 +53,9 @@ SELECT belongs_to_collection,
        TRY_CAST(vote_average AS DOUBLE) AS vote_average,
        TRY_CAST(vote_count AS BIGINT) AS vote_count
 FROM film_catalog
-WHERE adult = 'False'
+-- A missing budget stops the run, whichever columns are asked for.
+WHERE CASE WHEN adult IS DISTINCT FROM 'False' THEN false
+           WHEN TRY_CAST(budget AS BIGINT) IS NULL THEN error('bad budget') ELSE true END
 """
 
 CATALOG_IMDB_FANOUT = f"""
