@@ -206,8 +206,8 @@ def test_epoch_timestamps_ignore_the_session_zone(spark):
 
 
 def test_strict_check_survives_column_pruning(spark):
-    # A job reading only titles must still fail on a kept row without an id.
-    bad = _catalog(spark, [GOOD, {**GOOD, "id": None}])
+    # A job reading only titles must still fail on a kept row with an unreadable id.
+    bad = _catalog(spark, [GOOD, {**GOOD, "id": "x"}])
     with pytest.raises(Exception, match="bad id"):
         FL.clean_catalog(bad).select("title").collect()
     with pytest.raises(Exception, match="bad id"):
