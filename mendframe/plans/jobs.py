@@ -16,6 +16,7 @@ from mendframe.functions import text as T
 from mendframe.functions.json import variant_text
 from mendframe.operators import order as O
 from mendframe.operators import profile as PR
+from mendframe.operators.formats import propose_patterns
 from mendframe.operators.reconcile import anti_join_keys, rating_counts
 from mendframe.operators.clean import drop_constant_columns, drop_sparse_columns
 from mendframe.operators.records import ATTRS, key_profile, parse_records, record_attributes, widen_records
@@ -23,6 +24,7 @@ from mendframe.plans import films as FL
 from mendframe.plans import insights as IN
 from mendframe.plans import monitoring as M
 from mendframe.plans import refresh as RF
+from mendframe.plans.rating_features import rating_history
 from mendframe.plans.recommend import recommend
 from mendframe.plans.sparse import pruned_records, sparse_fields
 from mendframe.session import fresh_dir
@@ -232,6 +234,11 @@ def match_records_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.match_by_title(records(spark, data_dir), FL.clean_catalog(catalog(spark, data_dir)))
 
 
+def discover_text_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patterns for the money, date and running time texts that the parsers miss."""
+    return propose_patterns(M.unparsed_texts(records(spark, data_dir)))
+
+
 def prune_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scraped field of the deduplicated records, without those that are 90% or more null."""
     return pruned_records(records(spark, data_dir))
@@ -252,6 +259,11 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(ratings(spark, data_dir))
 
 
+def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with what earlier ratings tell about its user and film."""
+    return rating_history(ratings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- record profiles
 
 
