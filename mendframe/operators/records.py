@@ -125,7 +125,51 @@ def widen_records(df: DataFrame, keys: Sequence[str] | None = None, attrs_col: s
     return df.select(*others, *cols)
 
 
+# Keys that the sketch of key counts follows and reports. Its counts are off by less than a ten-thousandth of all keys.
+TRACKED_KEYS, REPORTED_KEYS = 100_000, 10_000
+
+
+def common_keys(df: DataFrame, share: float, attrs_col: str = ATTRS) -> list[str]:
+    """The keys that at least a ``share`` of the records carry, sorted.
+
+    A sketch of fixed size finds the candidates, a second pass counts those exactly. However many
+    keys occur, only common ones reach the Spark driver.
+    """
+    keys = df.select(F.explode(F.map_keys(F.col(attrs_col))).alias("key"))
+    total = df.count()
+    top = keys.agg(F.expr(f"approx_top_k(key, {REPORTED_KEYS}, {TRACKED_KEYS})").alias("top")).first()["top"] if total else []
+    # The sketch may count a key too high or too low by a small part of all keys.
+    likely = [found["item"] for found in top or [] if found["count"] >= share * total / 2]
+    if not likely:
+        return []
+    counted = keys.where(F.col("key").isin(*likely)).groupBy("key").count().where(F.col("count") >= share * total)
+    return sorted(row["key"] for row in counted.collect())
+
+
+def widen_common_keys(df: DataFrame, share: float, rest: str = "other_keys", attrs_col: str = ATTRS) -> DataFrame:
+    """One text column per key that at least a ``share`` of the records carry; all other keys stay in the map ``rest``.
+
+    Lists, numbers and objects become JSON text. An absent key and a JSON null are null in a column; in the map
+    a JSON null has an entry without a value. Keys that differ from an existing or earlier column only by case stay in the map too.
+    """
+    taken = {name.lower() for name in df.columns} | {rest.lower()}
+    columns = []
+    for key in common_keys(df, share, attrs_col):
+        if key.lower() not in taken:
+            taken.add(key.lower())
+            columns.append(key)
+    attrs = F.col(attrs_col)
+    others = F.map_filter(attrs, lambda key, _: ~key.isin(*columns)) if columns else attrs
+    return df.select(
+        *[name for name in df.columns if name != attrs_col],
+        *[variant_text(attrs[key]).alias(key) for key in columns],
+        F.transform_values(others, lambda _, value: variant_text(value)).alias(rest),
+    )
+
+
 __all__ = [
+    "common_keys",
+    "widen_common_keys",
     "record_keys",
     "widen_records",
     "ATTRS",

@@ -19,13 +19,15 @@ from mendframe.operators import profile as PR
 from mendframe.operators.formats import propose_patterns
 from mendframe.operators.reconcile import anti_join_keys, rating_counts
 from mendframe.operators.clean import drop_constant_columns, drop_sparse_columns
-from mendframe.operators.records import ATTRS, key_profile, parse_records, record_attributes, widen_records
+from mendframe.operators.records import ATTRS, key_profile, parse_records, record_attributes, widen_common_keys, widen_records
 from mendframe.plans import films as FL
 from mendframe.plans import insights as IN
 from mendframe.plans import monitoring as M
 from mendframe.plans import refresh as RF
+from mendframe.plans.film_history import merge_facts
 from mendframe.plans.rating_features import rating_history
 from mendframe.plans.recommend import recommend
+from mendframe.plans.similar import similar_films
 from mendframe.plans.sparse import pruned_records, sparse_fields
 from mendframe.session import fresh_dir
 from mendframe.sources import sinks as S
@@ -216,6 +218,16 @@ def movies_refresh_upsert(spark: SparkSession, data_dir: str, tables_dir: str |
     return VersionedTables(spark, tables_dir).read("movies")
 
 
+def film_value_history(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Merge the newest scrape into the history of every film's facts, which a new table first gets from all earlier ones."""
+    tables = VersionedTables(spark, tables_dir or fresh_dir(spark, "film-history"))
+    recs = records(spark, data_dir)
+    days = RF.scrape_dates(recs)
+    for part in [part for part in (days[:-1], days[-1:]) if part] or [None]:
+        merge_facts(tables, recs, part)
+    return tables.read("film_states")
+
+
 # ---------------------------------------------------------------- monitoring and insights
 
 
@@ -259,6 +271,11 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(ratings(spark, data_dir))
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten films that share most of each film's fans."""
+    return similar_films(ratings(spark, data_dir))
+
+
 def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with what earlier ratings tell about its user and film."""
     return rating_history(ratings(spark, data_dir))
@@ -650,6 +667,11 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select("record_no", *[variant_text(F.col(f"`{c}`")).alias(c) for c in wide.columns if c != "record_no"])
 
 
+def records_to_common_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw record with one text column per key that a hundredth of all records carry, and its other keys in one map."""
+    return widen_common_keys(parse_records(records(spark, data_dir)).drop("doc", "src_file"), 0.01)
+
+
 def sparse_pruned_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean records without the columns that are 90% or more null; the parsed fields are always kept."""
     protect = ["record_no", "imdb_id", "box_office_raw", "budget_raw", "release_date_raw", "running_time_raw", "url", "imdb_link", "title"]
