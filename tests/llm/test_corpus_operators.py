@@ -212,6 +212,22 @@ def test_toxicity_learns_unseen_documents(spark):
     assert docs.select(toxicity.score_toxicity(docs.drop("toxic"), labels.limit(0)).alias("s")).agg(F.max("s")).first()[0] < 1e-9
 
 
+def test_toxicity_filters_take_texts_of_any_length_in_any_order():
+    weights = [np.ones((width, toxicity.SIZE, toxicity.FILTERS), np.float32) for width in toxicity.WIDTHS]
+    words = np.random.default_rng(1).normal(1, 0.1, (2 * toxicity.ROWS, toxicity.SIZE)).astype(np.float32)
+    model = toxicity.ConvClassifier(words, weights, np.ones(12, np.float32), 0.0, np.zeros(5))
+    texts = [b"one", b"two words", b"", b"this one has more words", b"one", b"and three words"]
+
+    def features(chosen):
+        keys, counts = toxicity.lowered_keys(chosen)
+        best, at = model.features(toxicity.table_rows(keys), counts)
+        return best, np.where(at < 0, -1, at - (np.cumsum(counts) - counts)[:, None])
+
+    alone = [np.concatenate(parts) for parts in zip(*[features([text]) for text in texts], strict=True)]
+    for found, expected in zip(features(texts), alone, strict=True):
+        np.testing.assert_allclose(found, expected, rtol=1e-5)
+
+
 def test_packing_is_gapless_whole_and_meets_the_bound(spark, docs):
     rows = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), 64).collect()
     places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
