@@ -1,39 +1,55 @@
 """What earlier rows of the same key add up to, for keys that may hold any share of all rows.
 
-A window over a key runs in one task, however many rows the key has. Here rows are sorted into ranges of
-about equal size first. Each range adds up its own rows, and small sums per range carry over what stands before it.
+A window over a key runs in one task, however many rows the key has. So the rows of busy keys are
+cut into slices of time first. Each slice adds up its own rows, and one small sum per slice carries over
+what stands before it. Keys with few rows need neither.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mendframe.sources.sinks import materialize
 
+# A key with more rows is cut into slices.
+BUSY_ROWS = 1_000_000
+SLICES = 64
+
+
+def busy_keys(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Keys with more than ``BUSY_ROWS`` rows, and the values of ``order`` that cut each one's rows into about equal slices."""
+    busy = rows.groupBy(key).count().where(F.col("count") > BUSY_ROWS).select(key)
+    shares = [part / SLICES for part in range(1, SLICES)]
+    # Stored, since the cuts are approximate and must stay the same for all who use them.
+    return materialize(rows.join(F.broadcast(busy), key).groupBy(key).agg(F.percentile_approx(order, shares).alias("__cuts")))
+
+
+def in_slices(rows: DataFrame, busy: DataFrame, key: str, order: str, how: str) -> DataFrame:
+    number = F.size(F.filter("__cuts", lambda cut: cut < F.col(order)))
+    return rows.join(F.broadcast(busy), key, how).withColumn("__slice", F.when(F.col("__cuts").isNull(), 0).otherwise(number)).drop("__cuts")
+
+
+def earlier_than_row(order: str, *keys: str | Column) -> Window:
+    """The rows of the same ``keys`` with a smaller ``order``."""
+    return Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+
 
-def earlier_rows(df: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str] = (), latest: Sequence[str] = ()) -> DataFrame:
-    """``keys`` and ``order`` of each row, and what the key's rows with a smaller ``order`` hold.
+def add_earlier(df: DataFrame, key: str, order: str, value: str, name: str, rows: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add ``{name}_count`` and ``{name}_sum``: number and sum of ``value`` over the key's rows with a smaller ``order``.
 
-    No two rows may share ``keys`` and ``order``. Each column of ``sums`` becomes the sum of its
-    earlier values, each of ``latest`` the value of the row just before; both are null for a key's first row.
+    The sum is null where there are none. ``rows`` has the same keys, orders and values as ``df``, and
+    costs less to read again; ``busy`` comes from ``busy_keys``.
     """
-    columns = [*keys, order, *sums, *latest]
-    # Stored, so that a task that runs again finds its rows in the same range.
-    placed = materialize(df.select(*columns).repartitionByRange(*keys, order).withColumn("__range", F.spark_partition_id()))
-    last = F.struct(order, *latest)
-    whole = placed.groupBy(*keys, "__range").agg(*[F.sum(name).alias(name) for name in sums], F.max(last).alias("__last"))
-    # A key has one row per range here. Only keys that run over several ranges have anything to carry.
-    ranges = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = whole.select(*keys, "__range", *[F.sum(name).over(ranges).alias(f"__{name}") for name in sums], F.max("__last").over(ranges).alias("__before"))
-    carried = carried.where("__before is not null")
-
-    here = Window.partitionBy(*keys, "__range").orderBy(order)
-    within = here.rowsBetween(Window.unboundedPreceding, -1)
-    own = placed.select(*keys, order, "__range", *[F.sum(name).over(within).alias(name) for name in sums], F.lag(last).over(here).alias("__last"))
-    both = own.join(carried, [*keys, "__range"], "left")
-    total = [F.coalesce(F.col(name) + F.col(f"__{name}"), name, f"__{name}").alias(name) for name in sums]
-    before = F.coalesce("__last", "__before")
-    return both.select(*keys, order, *total, *[before[name].alias(name) for name in latest])
+    count, total = f"{name}_count", f"{name}_sum"
+    slices = in_slices(rows, busy, key, order, "inner").groupBy(key, "__slice").agg(F.count("*").alias("__count"), F.sum(value).alias("__sum"))
+    # At most SLICES rows for each busy key.
+    before = Window.partitionBy(key).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select(key, "__slice", F.sum("__count").over(before).alias("__count"), F.sum("__sum").over(before).alias("__sum"))
+    here = earlier_than_row(order, key, "__slice")
+    own = in_slices(df, busy, key, order, "left").withColumns({count: F.count("*").over(here), total: F.sum(value).over(here)})
+    both = own.join(F.broadcast(carried), [key, "__slice"], "left")
+    return both.withColumns({
+        count: F.col(count) + F.coalesce("__count", F.lit(0)),
+        total: F.coalesce(F.col(total) + F.col("__sum"), total, "__sum"),
+    }).drop("__slice", "__count", "__sum")
