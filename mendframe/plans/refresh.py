@@ -117,16 +117,17 @@ def publish_scrape_dates(spark: SparkSession, records: DataFrame, catalog: DataF
     """
     tables = VersionedTables(spark, tables_dir)
     published = set(dated_versions(tables))
+    # Dates are read once per file name, not once per rating and version.
+    files = materialize(ratings.select(F.col("src_file").alias("__file")).distinct().withColumn("__date", scrape_date(F.col("__file"))))
     for day in scrape_dates(records):
         if day in published:
             continue
         base = max((name for name in published if name < day), default=None)
-        file_date = scrape_date(F.col("src_file"))
-        of_day = records.filter(file_date == F.lit(day).cast("date"))
-        arrived = F.coalesce(file_date <= F.lit(day).cast("date"), F.lit(base is None))
+        of_day = records.filter(scrape_date(F.col("src_file")) == F.lit(day).cast("date"))
+        arrived = F.coalesce(F.col("__date") <= F.lit(day).cast("date"), F.lit(base is None))
         if base:
-            arrived = arrived & (file_date > F.lit(base).cast("date"))
-        new = tables.write(ratings.filter(arrived).drop("src_file"))
+            arrived = arrived & (F.col("__date") > F.lit(base).cast("date"))
+        new = tables.write(ratings.join(F.broadcast(files.filter(arrived)), F.col("src_file").eqNullSafe(F.col("__file")), "left_semi").drop("src_file"))
         old = tables.table("ratings", base) if base else None
         stored = merge_scrapes(tables, of_day, catalog, base) | {"ratings": old.with_parts(new) if old else new}
         tables.publish(day, stored, current=day >= max(published, default=day))
