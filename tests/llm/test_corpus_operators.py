@@ -228,6 +228,14 @@ def test_toxicity_filters_take_texts_of_any_length_in_any_order():
         np.testing.assert_allclose(found, expected, rtol=1e-5)
 
 
+def test_toxicity_scores_a_table_that_begins_with_one_word(spark):
+    # "zorg" is a made-up insult.
+    rows = [(i, "one" if i < 3 else f"some words of text {i}" + " zorg" * (i % 2), i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(1)
+    scored = docs.select("doc_id", toxicity.score_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic")).alias("s")).collect()
+    assert len(scored) == 60 and all(0 <= r.s <= 1 for r in scored)
+
+
 def test_packing_is_gapless_whole_and_meets_the_bound(spark, docs):
     rows = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), 64).collect()
     places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
