@@ -46,13 +46,15 @@ def token_ids(texts: list[bytes], tokenizer, known: dict[bytes, bytes]) -> list[
     """
     # Special tokens such as <|endoftext|> are only recognised as they are written.
     split = [(text if b"<|" in text else text.lower()).split() for text in texts]
-    missing = set().union(*split) - known.keys()
+    found = set().union(*split)
+    # Words are looked up one by one: subtracting known.keys() would walk through all of them on every call.
+    missing = {word for word in found if word not in known}
     if len(known) + len(missing) > CACHED:
         known.clear()
-        missing = set().union(*split)
+        missing = found
     # A mark after a letter is a token of its own, so such words need not be encoded again.
     marked = [word for word in missing if word[-1:] in MARKS and word[-2:-1].isalpha()]
-    plain = list((missing.difference(marked) | {word[:-1] for word in marked} | MARKS) - known.keys())
+    plain = [word for word in missing.difference(marked) | {word[:-1] for word in marked} | MARKS if word not in known]
     for at in range(0, len(plain), 10_000):
         words = plain[at : at + 10_000]
         encoded = tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)

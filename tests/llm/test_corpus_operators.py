@@ -252,6 +252,19 @@ def test_packing_is_gapless_whole_and_meets_the_bound(spark, docs):
     assert packing.pack_documents(docs.limit(0), tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_tokenizing_does_not_walk_through_all_known_words():
+    class Known(dict):
+        def keys(self):
+            raise AssertionError("lists every known word")
+
+    model, _ = packing._tokenizer(tokenizer("word_bpe_49k.json"))
+    known = Known()
+    texts = ["Some words, and ünlike ones.".encode(), b"", b"more words."]
+    for _ in range(2):
+        for text, ids in zip(texts, packing.token_ids(texts, model, known), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == model.encode(text.decode(), add_special_tokens=False).ids
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, docs):
     random.seed(6)
     base = random.choices([f"v{i}" for i in range(200)], k=300)
