@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 from mendframe.operators.reconcile import rating_counts
 from mendframe.sources.tables import RATINGS_SCHEMA
@@ -69,3 +70,10 @@ def test_csv_drops_stream_with_their_file_as_source(spark, scratch):
     rows = sorted(spark.read.parquet(table).collect(), key=lambda r: r["movie_id"])
     assert [(r["user_id"], r["movie_id"], r["rating"]) for r in rows] == [(1, 2, 4.5), (None, 3, None)]
     assert all(r["src_file"].endswith("2026-12-01.csv") for r in rows)
+
+
+def test_state_is_saved_as_changes(spark, scratch):
+    _land(spark, f"{scratch}/landing", "a", _rows("2026-12-01", 40))
+    stream_rating_counts(spark, f"{scratch}/landing/*/*.parquet", f"{scratch}/counts", f"{scratch}/ckpt", state_partitions=2)
+    assert list(Path(scratch, "ckpt/state").rglob("*.changelog"))
+    assert not any("rocksdb" in key for key in spark.conf.getAll)
